@@ -1,0 +1,49 @@
+"""Plain SQL (DuckDB dialect) stating what the whole-customer queries return,
+with the sample parameters and as_of 2026-12-31.
+"""
+
+from ..operators.events_sql import ENGAGEMENT_CTE
+from ..operators.rfm_sql import SEGMENT_CTE
+
+_MERGED_CTE = f"""{SEGMENT_CTE},
+{ENGAGEMENT_CTE},
+merged AS (
+  SELECT b.*,
+    coalesce(e.ces_score, 0) AS ces_score,
+    coalesce(e.engagement_level, 'Not Active') AS engagement_level
+  FROM bounded b LEFT JOIN engagement e ON b.profile_id = e.profile_id
+),
+personas AS (
+  SELECT *,
+    CASE WHEN macro_segment = 'VIP' AND audience_type = 'Returning' AND engagement_level IN ('Very High', 'High') THEN 'Champions'
+         WHEN macro_segment = 'VIP' AND engagement_level NOT IN ('Very High', 'High') THEN 'High Value | Silent'
+         WHEN macro_segment = 'Loyal' AND audience_type = 'Returning' AND engagement_level IN ('Very High', 'High') THEN 'Community Builders'
+         WHEN macro_segment = 'At Risk' AND audience_type = 'Returning' AND engagement_level IN ('Very High', 'High') THEN 'Emotionally Engaged | Not Buying'
+         WHEN macro_segment = 'At Risk' AND audience_type = 'Inactive' AND engagement_level NOT IN ('Very High', 'High') THEN 'Cold'
+         ELSE macro_segment || ' ' || audience_type || ' (' || engagement_level || ')' END AS persona_overlay,
+    CASE engagement_level WHEN 'Very High' THEN 81 WHEN 'High' THEN 61 WHEN 'Medium' THEN 41 WHEN 'Low' THEN 21
+                          WHEN 'Very Low' THEN 1 WHEN 'Not Active' THEN 0 END::BIGINT AS ces_min,
+    CASE engagement_level WHEN 'Very High' THEN 100 WHEN 'High' THEN 80 WHEN 'Medium' THEN 60 WHEN 'Low' THEN 40
+                          WHEN 'Very Low' THEN 20 WHEN 'Not Active' THEN 0 END::BIGINT AS ces_max
+  FROM merged
+)"""
+
+CUSTOMER_360_SQL = f"""WITH {_MERGED_CTE}
+SELECT profile_id, first_purchase_date, last_purchase_date, frequency, total_revenue, recency_days, lifespan,
+       audience_type, f_tier, m_tier, r_tier, macro_segment, purchase_tier, historical_cltv, aov, predicted_cltv,
+       name_of_segment, ces_score, engagement_level, persona_overlay, frequency_min, frequency_max, monetary_min,
+       monetary_max, recency_min, recency_max, ces_min, ces_max
+FROM personas"""
+
+CUSTOMER_ENGAGEMENT_MERGE_SQL = f"WITH {_MERGED_CTE} SELECT profile_id, ces_score, engagement_level FROM merged"
+
+PERSONAS_SQL = f"WITH {_MERGED_CTE} SELECT profile_id, persona_overlay, ces_min, ces_max FROM personas"
+
+PERSONA_DISTRIBUTION_SQL = f"""WITH {_MERGED_CTE}
+SELECT persona_overlay, engagement_level, count(*) AS buyers FROM personas GROUP BY persona_overlay, engagement_level"""
+
+SEGMENT_SIZE_REPORT_SQL = f"""WITH {_MERGED_CTE}
+SELECT name_of_segment, count(*) AS buyers, sum(revenue)::DOUBLE AS total_revenue,
+       sum(predicted_cltv::DECIMAL(30,2))::DOUBLE AS predicted_cltv_sum,
+       count(*) FILTER (WHERE persona_overlay = 'Champions') AS champions
+FROM personas GROUP BY name_of_segment"""
