@@ -133,6 +133,12 @@ def _declared(frame: DataFrame, table: str) -> DataFrame:
     return frame.select(*cols)
 
 
+def declared_table(frame: DataFrame, physical_name: str) -> DataFrame:
+    """Validate one table (batch or stream) and project it to its declared columns."""
+    require_valid({physical_name: frame}, [physical_name])
+    return _declared(frame, physical_name)
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """The tenant tables, projected to the columns the segmentation reads."""
