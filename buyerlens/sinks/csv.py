@@ -31,8 +31,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_OPTIONS).csv(path)
 
 
+_READ_OPTIONS = {k: v for k, v in _OPTIONS.items() if k != "emptyValue"}
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.options(**_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    """Read an export back with its types; empty fields (and the empty string) read as null."""
+    return spark.read.options(**_READ_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
 
 class CsvExport:

@@ -16,9 +16,9 @@ STORED_RENAMES = {"recency_days": "recency"}
 
 
 def to_stored_columns(df: DataFrame) -> DataFrame:
-    """Stored names: recency_days becomes recency, and every name is lower case."""
-    renamed = df.withColumnsRenamed({k: v for k, v in STORED_RENAMES.items() if k in df.columns})
-    return renamed.toDF(*[c.lower() for c in renamed.columns])
+    """Stored names: every name is lower case, and recency_days becomes recency."""
+    lowered = [c.lower() for c in df.columns]
+    return df.toDF(*[STORED_RENAMES.get(c, c) for c in lowered])
 
 
 def keyed_replace(target: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
