@@ -5,18 +5,20 @@
 without funnelling all values through one task. Spark's exact
 ``percentile`` merges every distinct value into one buffer, which is fine for
 small-range integers but not for revenue over hundreds of millions of buyers.
-Instead:
-
-1. one aggregate finds ``n`` and, with a Greenwald-Khanna sketch
-   (``percentile_approx``), a value bracket around each target rank whose
-   rank error is bounded by ``n / accuracy``;
-2. one aggregate counts the values below and up to each bracket, which
-   proves that both target ranks lie inside it (an unproven side is opened);
-3. only the values inside the brackets are grouped and ranked, per bracket,
-   and the two values at the target ranks are read back.
-
-Only scalars reach the driver; the ranked slice is a fraction of about
-``4 / accuracy`` of the data, with equal values collapsed by the grouping.
+Instead, two passes:
+
+1. one aggregate finds ``n`` and, from one Greenwald-Khanna sketch
+   (``percentile_approx``), values at several probability offsets around
+   each target; the narrowest offset whose bracket provably holds both
+   target ranks (sketch rank error at most ``n / accuracy``) is chosen;
+2. the values up to the bracket's top are grouped by value, with every value
+   below the bracket collapsed into one group, and ranked per bracket by a
+   running count; the groups holding the two target ranks are read back.
+   The ranks are exact whatever the sketch did; if a target rank falls
+   outside its bracket, that side is opened and the pass repeated.
+
+Only scalars reach the driver; the ranked slice is a small fraction of the
+data (about ``2 * offset``), with equal values collapsed by the grouping.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, functions as F
 
 DEFAULT_ACCURACY = 20_000
+# Probability offsets tried around each target, narrowest first.
+OFFSET_STEPS = (4, 40, 400, 4000)
 
 
 @dataclass
@@ -39,7 +43,6 @@ class _Target:
     frac: float
     lo: float | None = None
     hi: float | None = None
-    below: int = 0
 
 
 def _interpolate(a: float, b: float, t: float) -> float:
@@ -50,83 +53,99 @@ def _interpolate(a: float, b: float, t: float) -> float:
     return b - diff * (1.0 - t) if t >= 0.5 else a + diff * t
 
 
+def _offsets(accuracy: int) -> list[float]:
+    return [min(1.0, step / accuracy) for step in OFFSET_STEPS]
+
+
+def _brackets(values: DataFrame, names: list[str], probs: list[float], accuracy: int) -> dict:
+    """Pass 1: count and sketch values at every offset below and above each probability."""
+    offsets = _offsets(accuracy)
+    aggs = []
+    for name in names:
+        aggs.append(F.count(name).alias(f"n_{name}"))
+        points = []
+        for p in probs:
+            for d in offsets:
+                points += [max(0.0, p - d), min(1.0, p + d)]
+        aggs.append(F.percentile_approx(name, points, accuracy).alias(f"s_{name}"))
+    return values.agg(*aggs).first().asDict()
+
+
+def _rank_pass(values: DataFrame, targets: dict[int, _Target]) -> tuple[dict[int, dict[int, float]], list[int]]:
+    """Pass 2: the values at both target ranks of each target, and the targets whose bracket missed."""
+    slices = []
+    for i, t in targets.items():
+        x = F.col(t.column)
+        cond = x.isNotNull() if t.hi is None else x <= F.lit(t.hi)
+        v = x if t.lo is None else F.when(x < F.lit(t.lo), F.lit(float("-inf"))).otherwise(x)
+        slices.append(values.where(cond).groupBy(v.alias("v")).count().withColumn("b", F.lit(i)))
+    ranked = slices[0]
+    for other in slices[1:]:
+        ranked = ranked.unionByName(other)
+    w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranked.withColumn("upto", F.sum("count").over(w)).withColumn("start", F.col("upto") - F.col("count"))
+    wanted = None
+    for i, t in targets.items():
+        for rank in {t.k, t.k2}:
+            cond = (F.col("b") == i) & (F.col("start") <= rank) & (F.col("upto") > rank)
+            wanted = cond if wanted is None else wanted | cond
+    picked = ranked.where(wanted).select("b", "v", "start", "upto").collect()
+    out: dict[int, dict[int, float]] = {}
+    missed = []
+    for i, t in targets.items():
+        found = {}
+        for rank in {t.k, t.k2}:
+            hit = [r["v"] for r in picked if r["b"] == i and r["start"] <= rank < r["upto"]]
+            if hit and hit[0] != float("-inf"):
+                found[rank] = hit[0]
+        if len(found) == len({t.k, t.k2}):
+            out[i] = found
+        else:
+            missed.append(i)
+    return out, missed
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     accuracy: int = DEFAULT_ACCURACY) -> dict[str, dict[float, float | None]]:
     """Exact interpolated quantiles of several columns; nulls are skipped, None when empty."""
     values = df.select(*[F.col(c).cast("double").alias(f"q{i}") for i, c in enumerate(columns)])
     names = [f"q{i}" for i in range(len(columns))]
+    sketch = _brackets(values, names, probs, accuracy)
+    offsets = _offsets(accuracy)
 
-    counts = values.agg(*[F.count(n).alias(n) for n in names]).first()
     targets: list[_Target] = []
-    for name, column in zip(names, columns):
-        n = int(counts[name])
-        for p in probs:
-            if n == 0:
-                continue
+    for name in names:
+        n = int(sketch[f"n_{name}"])
+        if n == 0:
+            continue
+        points = sketch[f"s_{name}"]
+        for pi, p in enumerate(probs):
             h = p * (n - 1)
             k = int(math.floor(h))
-            targets.append(_Target(name, p, n, k, min(k + 1, n - 1), h - k))
-
-    # Pass 1: a sketch bracket around both ranks of each target.
+            t = _Target(name, p, n, k, min(k + 1, n - 1), h - k)
+            # A side is usable when the offset covers the sketch error plus rounding.
+            need = n / accuracy + 3
+            for di, d in enumerate(offsets):
+                if d * n >= need:
+                    base = (pi * len(offsets) + di) * 2
+                    t.lo = points[base] if p - d > 0 else None
+                    t.hi = points[base + 1] if p + d < 1 else None
+                    break
+            targets.append(t)
+
+    found: dict[int, dict[int, float]] = {}
     if targets:
-        sketch = []
-        for t in targets:
-            margin = 2 * math.ceil(t.n / accuracy) + 1
-            sketch.append(F.percentile_approx(
-                t.column, [max(0.0, (t.k - margin) / t.n), min(1.0, (t.k2 + margin + 1) / t.n)], accuracy))
-        brackets = values.agg(*[s.alias(f"b{i}") for i, s in enumerate(sketch)]).first()
-        for i, t in enumerate(targets):
-            t.lo, t.hi = brackets[f"b{i}"][0], brackets[f"b{i}"][1]
-
-        # Pass 2: prove each bracket holds both ranks; open any side that does not.
-        checks = []
-        for i, t in enumerate(targets):
-            x = F.col(t.column)
-            checks.append(F.count_if(x < F.lit(t.lo)).alias(f"below{i}"))
-            checks.append(F.count_if(x <= F.lit(t.hi)).alias(f"upto{i}"))
-        proof = values.agg(*checks).first()
-        for i, t in enumerate(targets):
-            if proof[f"below{i}"] > t.k:
-                t.lo = None
-            if proof[f"upto{i}"] < t.k2 + 1:
-                t.hi = None
-            t.below = 0 if t.lo is None else int(proof[f"below{i}"])
-
-        # Pass 3: rank only the bracketed values, each bracket in its own window partition.
-        slices = []
-        for i, t in enumerate(targets):
-            x = F.col(t.column)
-            cond = x.isNotNull()
-            if t.lo is not None:
-                cond = cond & (x >= F.lit(t.lo))
-            if t.hi is not None:
-                cond = cond & (x <= F.lit(t.hi))
-            slices.append(values.where(cond).groupBy(x.alias("v")).count().withColumn("b", F.lit(i)))
-        ranked = slices[0]
-        for other in slices[1:]:
-            ranked = ranked.unionByName(other)
-        w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = ranked.withColumn("upto", F.sum("count").over(w)).withColumn("start", F.col("upto") - F.col("count"))
-        wanted = None
-        for i, t in enumerate(targets):
-            for rank in {t.k, t.k2}:
-                local = rank - t.below
-                cond = (F.col("b") == i) & (F.col("start") <= local) & (F.col("upto") > local)
-                wanted = cond if wanted is None else wanted | cond
-        picked = ranked.where(wanted).select("b", "v", "start", "upto").collect()
-        for i, t in enumerate(targets):
-            rows = [r for r in picked if r["b"] == i]
-
-            def at(rank, rows=rows, t=t):
-                local = rank - t.below
-                return next(r["v"] for r in rows if r["start"] <= local < r["upto"])
-
-            t.lo, t.hi = at(t.k), at(t.k2)
+        found, missed = _rank_pass(values, dict(enumerate(targets)))
+        if missed:
+            for i in missed:
+                targets[i].lo = targets[i].hi = None
+            again, _ = _rank_pass(values, {i: targets[i] for i in missed})
+            found.update(again)
 
     out: dict[str, dict[float, float | None]] = {c: {p: None for p in probs} for c in columns}
     by_name = dict(zip(names, columns))
-    for t in targets:
-        out[by_name[t.column]][t.p] = _interpolate(t.lo, t.hi, t.frac)
+    for i, t in enumerate(targets):
+        out[by_name[t.column]][t.p] = _interpolate(found[i][t.k], found[i][t.k2], t.frac)
     return out
 
 

@@ -51,14 +51,19 @@ class OrderSide:
     analysis_micros: int | None
 
 
-def order_side(tables: SourceTables, params: SegmentParams) -> OrderSide:
-    """Rollup, recency, cuts, tiers, segments and value for every buyer."""
+def buyer_facts(tables: SourceTables, params: SegmentParams) -> tuple[DataFrame, int | None]:
+    """Per-buyer rollup with recency and lifespan, and the analysis time it used."""
     orders = tables.orders
     if params.order_limit is not None:
         orders = cap_orders(orders, params.order_limit)
     groups = persisted(order_groups(clean_orders(orders)))
     analysis = to_micros(params.analysis_ts) if params.analysis_ts is not None else latest_micros(groups)
-    buyers = buyers_from_groups(groups, analysis)
+    return buyers_from_groups(groups, analysis), analysis
+
+
+def order_side(tables: SourceTables, params: SegmentParams) -> OrderSide:
+    """Rollup, recency, cuts, tiers, segments and value for every buyer."""
+    buyers, analysis = buyer_facts(tables, params)
     cuts = R.compute_cuts(buyers, params)
     labelled = R.with_segments(R.with_tiers(buyers, cuts), params)
     return OrderSide(with_value(labelled, params), cuts, analysis)

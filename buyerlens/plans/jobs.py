@@ -23,7 +23,7 @@ from ..params import SegmentParams, params_from_settings, sample_params
 from ..sources.orders import cap_orders, clean_orders, extract_orders, typed_orders_output
 from ..sources.tables import SourceTables, load_raw_frames, load_tables, validation_report
 from . import reports
-from .customer_360 import customer_360 as build_customer_360, engagement_side, order_side
+from .customer_360 import buyer_facts, customer_360 as build_customer_360, engagement_side, order_side
 
 CUSTOM_WEIGHTS = {"like": 3, "ugc": 2.5, "share": 0}
 OVERRIDE_HIGH, OVERRIDE_LOW = 2500.0, 0.0
@@ -71,7 +71,7 @@ def _order_side(spark, sf_dir, params: SegmentParams | None = None):
 
 def customer_rfm(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rollup plus recency and lifespan in whole days up to the analysis time."""
-    return _order_side(spark, sf_dir).buyers.select(*RFM_COLUMNS)
+    return buyer_facts(_tables(spark, sf_dir), sample_params())[0].select(*RFM_COLUMNS)
 
 
 def rfm_cuts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def rfm_cuts_override(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rfm_cuts_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sketch-based cuts in one pass, rank error far below 1% of buyers."""
-    buyers = _order_side(spark, sf_dir).buyers
+    buyers = buyer_facts(_tables(spark, sf_dir), sample_params())[0]
     q = approx_quantiles(buyers, ["frequency", "recency_days", "total_revenue"], [0.25, 0.75])
     return q.select(
         F.col("frequency")[0].alias("frequency_low"), F.col("frequency")[1].alias("frequency_high"),
