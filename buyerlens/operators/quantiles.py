@@ -73,15 +73,17 @@ def _brackets(values: DataFrame, names: list[str], probs: list[float], accuracy:
 
 def _rank_pass(values: DataFrame, targets: dict[int, _Target]) -> tuple[dict[int, dict[int, float]], list[int]]:
     """Pass 2: the values at both target ranks of each target, and the targets whose bracket missed."""
-    slices = []
+    # One scan: each value joins the slice of every target whose bracket top it does not pass,
+    # values below a bracket collapsing into one group; then one grouped count.
+    entries = []
     for i, t in targets.items():
         x = F.col(t.column)
         cond = x.isNotNull() if t.hi is None else x <= F.lit(t.hi)
         v = x if t.lo is None else F.when(x < F.lit(t.lo), F.lit(float("-inf"))).otherwise(x)
-        slices.append(values.where(cond).groupBy(v.alias("v")).count().withColumn("b", F.lit(i)))
-    ranked = slices[0]
-    for other in slices[1:]:
-        ranked = ranked.unionByName(other)
+        entries.append(F.when(cond, F.struct(F.lit(i).alias("b"), v.alias("v"))))
+    ranked = (values.select(F.explode(F.array(*entries)).alias("e"))
+              .where(F.col("e").isNotNull())
+              .groupBy(F.col("e.b").alias("b"), F.col("e.v").alias("v")).count())
     w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("upto", F.sum("count").over(w)).withColumn("start", F.col("upto") - F.col("count"))
     wanted = None
