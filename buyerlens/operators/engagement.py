@@ -56,9 +56,14 @@ def frequency_boost(count: Column) -> Column:
     return expr.otherwise(_dec(BOOST_TOP))
 
 
+def _multiplicity(events: DataFrame) -> Column:
+    """How many events a row stands for: its count ``n`` for counted event logs, else 1."""
+    return F.col("n") if "n" in events.columns else F.lit(1).cast("bigint")
+
+
 def event_frequency(events: DataFrame) -> DataFrame:
     """Events per profile and event name over the whole window."""
-    return events.groupBy("profile_id", "event_name").agg(F.count(F.lit(1)).alias("event_count"))
+    return events.groupBy("profile_id", "event_name").agg(F.sum(_multiplicity(events)).alias("event_count"))
 
 
 def event_scores(events: DataFrame, as_of: dt.date) -> DataFrame:
@@ -85,11 +90,17 @@ def event_scores(events: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def pair_scores(events: DataFrame, as_of: dt.date | Column, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per (keys..., profile_id, event_name): count, summed multiplier and exact score."""
+    """Per (keys..., profile_id, event_name): count, summed multiplier and exact score.
+
+    Takes raw or counted event logs (rows with ``n``).
+    """
     as_of_col = F.col(as_of) if isinstance(as_of, str) else (as_of if isinstance(as_of, Column) else F.lit(as_of))
     mult = recency_multiplier(F.datediff(as_of_col, F.col("event_date")))
+    n = _multiplicity(events)
+    if "n" in events.columns:
+        mult = mult * n
     pairs = (events.groupBy(*keys, "profile_id", "event_name")
-             .agg(F.count(F.lit(1)).alias("event_count"),
+             .agg(F.sum(n).alias("event_count"),
                   F.sum(mult).alias("mult_sum"),
                   F.max("weight").alias("weight")))
     return pairs.withColumn("score", F.col("weight") * frequency_boost(F.col("event_count")) * F.col("mult_sum"))

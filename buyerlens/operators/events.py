@@ -146,11 +146,16 @@ def window_bounds(params: SegmentParams, through: dt.date | None = None):
 
 
 def event_log(tables: SourceTables, params: SegmentParams, rule_names: list[str] | None = None,
-              through: dt.date | None = None, start: dt.date | None = None) -> DataFrame:
+              through: dt.date | None = None, start: dt.date | None = None, counted: bool = False) -> DataFrame:
     """All events of the selected rules in the window, every row kept (a UNION ALL).
 
     ``through`` drops events dated after that day (for back-dated runs);
     ``start`` widens the window start (for multi-date runs).
+
+    ``counted`` returns the same multiset as rows ``(..., n)`` of identical
+    events with their count, aggregated (map-side first) *before* the profile
+    join. Scoring needs only these counts, and a member holding a third of all
+    activity then reaches the join as at most one row per day and event name.
     """
     selected = [RULES_BY_NAME[n] for n in rule_names] if rule_names is not None else list(RULES)
     start_ts, end_ts = window_bounds(params, through)
@@ -167,16 +172,21 @@ def event_log(tables: SourceTables, params: SegmentParams, rule_names: list[str]
         if rule.kind == CONTEST_COMMENT:
             activity_branches.append(_contest_comment_branch(tables, rule, params, start_ts, end_ts))
 
+    columns = EVENT_COLUMNS + (["n"] if counted else [])
     parts: list[DataFrame] = []
     if activity_branches:
         activity = reduce(DataFrame.unionByName, activity_branches)
+        if counted:
+            activity = activity.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
         eligible = eligible_profiles(tables.profiles)
-        parts.append(activity.join(eligible, "profile_id", "inner").select(*EVENT_COLUMNS))
+        parts.append(activity.join(eligible, "profile_id", "inner").select(*columns))
     for rule in selected:
         if rule.kind in (PROFILE_COMPLETE, REFERRAL):
-            parts.append(_profile_branch(tables, rule, params, start_ts, end_ts))
+            branch = _profile_branch(tables, rule, params, start_ts, end_ts)
+            parts.append(branch.withColumn("n", F.lit(1).cast("bigint")) if counted else branch)
     if not parts:
-        return tables.spark.createDataFrame([], f"profile_id bigint, event_date date, event_name string, weight {WEIGHT_TYPE}")
+        schema = f"profile_id bigint, event_date date, event_name string, weight {WEIGHT_TYPE}"
+        return tables.spark.createDataFrame([], schema + (", n bigint" if counted else ""))
     return reduce(DataFrame.unionByName, parts)
 
 

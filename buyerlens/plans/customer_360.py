@@ -71,7 +71,7 @@ def order_side(tables: SourceTables, params: SegmentParams) -> OrderSide:
 
 def engagement_side(tables: SourceTables, params: SegmentParams) -> DataFrame:
     """Engagement score and level of every scored profile."""
-    events = EV.event_log(tables, params)
+    events = EV.event_log(tables, params, counted=True)
     return E.engagement_scores(events, params.effective_as_of())
 
 

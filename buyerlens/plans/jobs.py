@@ -184,8 +184,8 @@ events_ugc = _rule_events("UGC")
 events_redeem_loyalty = _rule_events("Redeem loyalty points")
 
 
-def _events(spark, sf_dir, params: SegmentParams | None = None) -> DataFrame:
-    return EV.event_log(_tables(spark, sf_dir), params or sample_params())
+def _events(spark, sf_dir, params: SegmentParams | None = None, counted: bool = False) -> DataFrame:
+    return EV.event_log(_tables(spark, sf_dir), params or sample_params(), counted=counted)
 
 
 def event_log(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def event_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def event_frequency(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return E.event_frequency(_events(spark, sf_dir))
+    return E.event_frequency(_events(spark, sf_dir, counted=True))
 
 
 def event_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -204,13 +204,13 @@ def event_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def engagement_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     params = sample_params()
-    raw = E.raw_scores(_events(spark, sf_dir, params), params.effective_as_of())
+    raw = E.raw_scores(_events(spark, sf_dir, params, counted=True), params.effective_as_of())
     return raw.select("profile_id", F.col("raw_score").cast("double").alias("raw_score"))
 
 
 def engagement_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     params = sample_params()
-    raw = E.raw_scores(_events(spark, sf_dir, params), params.effective_as_of())
+    raw = E.raw_scores(_events(spark, sf_dir, params, counted=True), params.effective_as_of())
     return raw.agg(F.min("raw_score").cast("double").alias("min_score"), F.max("raw_score").cast("double").alias("max_score"))
 
 
@@ -228,7 +228,7 @@ def engagement_custom_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def event_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     params = sample_params()
-    return reports.event_mix(_events(spark, sf_dir, params), params.effective_as_of())
+    return reports.event_mix(_events(spark, sf_dir, params, counted=True), params.effective_as_of())
 
 
 def engagement_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:

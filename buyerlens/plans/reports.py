@@ -77,7 +77,7 @@ def engagement_backfill(tables: SourceTables, params: SegmentParams, dates: list
     if not dates:
         return tables.spark.createDataFrame([], "as_of date, profile_id bigint, ces_score bigint, engagement_level string")
     span_start = dates[0] - dt.timedelta(days=params.window_days)
-    events = EV.event_log(tables, params.with_(as_of=dates[-1]), through=dates[-1], start=span_start)
+    events = EV.event_log(tables, params.with_(as_of=dates[-1]), through=dates[-1], start=span_start, counted=True)
     candidates = F.array(*[F.lit(d) for d in dates])
     in_window = F.filter(candidates, lambda a: (F.col("event_date") <= a)
                          & (F.col("event_date") >= F.date_sub(a, params.window_days)))
@@ -110,7 +110,7 @@ def settings_what_if(tables: SourceTables, as_of: dt.date | None = None) -> Data
     if not versions:
         return tables.spark.createDataFrame([], "version bigint, macro_segment string, persona_overlay string, buyers bigint")
     base = versions[-1]
-    events = EV.event_log(tables, base)
+    events = EV.event_log(tables, base, counted=True)
     pairs = E.pair_scores(events, base.effective_as_of()).persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     for params in versions:
