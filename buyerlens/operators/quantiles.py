@@ -43,6 +43,20 @@ class _Target:
     frac: float
     lo: float | None = None
     hi: float | None = None
+    points: list | None = None
+    pi: int = 0
+    step: int = -1
+
+    def use_step(self, step: int, offsets: list[float]) -> None:
+        """Bracket with the sketch values at offset ``step``; past the last step, open both sides."""
+        self.step = step
+        if step >= len(offsets):
+            self.lo = self.hi = None
+            return
+        d = offsets[step]
+        base = (self.pi * len(offsets) + step) * 2
+        self.lo = self.points[base] if self.p - d > 0 else None
+        self.hi = self.points[base + 1] if self.p + d < 1 else None
 
 
 def _interpolate(a: float, b: float, t: float) -> float:
@@ -124,25 +138,24 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         for pi, p in enumerate(probs):
             h = p * (n - 1)
             k = int(math.floor(h))
-            t = _Target(name, p, n, k, min(k + 1, n - 1), h - k)
-            # A side is usable when the offset covers the sketch error plus rounding.
+            t = _Target(name, p, n, k, min(k + 1, n - 1), h - k, points=points, pi=pi)
+            # The narrowest offset that covers the sketch error plus rounding; none fits tiny n.
             need = n / accuracy + 3
-            for di, d in enumerate(offsets):
-                if d * n >= need:
-                    base = (pi * len(offsets) + di) * 2
-                    t.lo = points[base] if p - d > 0 else None
-                    t.hi = points[base + 1] if p + d < 1 else None
-                    break
+            t.use_step(next((i for i, d in enumerate(offsets) if d * n >= need), len(offsets)), offsets)
             targets.append(t)
 
+    # A target whose ranks fell outside its bracket (beyond the sketch's guarantee) is retried
+    # with the next wider bracket, so the ranked slice stays a bounded fraction of the data.
     found: dict[int, dict[int, float]] = {}
-    if targets:
-        found, missed = _rank_pass(values, dict(enumerate(targets)))
-        if missed:
-            for i in missed:
-                targets[i].lo = targets[i].hi = None
-            again, _ = _rank_pass(values, {i: targets[i] for i in missed})
-            found.update(again)
+    pending = dict(enumerate(targets))
+    while pending:
+        got, missed = _rank_pass(values, pending)
+        found.update(got)
+        if any(pending[i].step >= len(offsets) for i in missed):
+            raise RuntimeError("exact quantile ranks not found in the fully open range")
+        for i in missed:
+            pending[i].use_step(pending[i].step + 1, offsets)
+        pending = {i: pending[i] for i in missed}
 
     out: dict[str, dict[float, float | None]] = {c: {p: None for p in probs} for c in columns}
     by_name = dict(zip(names, columns))
