@@ -44,6 +44,10 @@ class SegmentStore:
         current = self.versions.current()
         return None if current is None else self.spark.read.parquet(current[1])
 
+    def read_version(self, path: str) -> DataFrame:
+        """One committed snapshot, by the path the commit log records for it."""
+        return self.spark.read.parquet(path)
+
     def replace_rows(self, batch: DataFrame) -> str:
         """Keyed replace of ``batch`` into a new snapshot, marked current once complete."""
         merged = keyed_replace(self.read(), batch, self.keys)

@@ -45,6 +45,13 @@ class VersionedFolder:
         row = log.orderBy(F.col("seq").desc()).select("seq", "path").first()
         return None if row is None else (row["seq"], row["path"])
 
+    def history(self) -> list[tuple[int, str]]:
+        """(sequence, path) of every committed version, oldest first (the log is one row per commit)."""
+        log = self.log()
+        if log is None:
+            return []
+        return [(r["seq"], r["path"]) for r in log.select("seq", "path").orderBy("seq").collect()]
+
     def commit(self, write: Callable[[str], int | None]) -> str:
         """Write a new version with ``write(path)`` and then record it as current."""
         latest = self.current()
