@@ -1,0 +1,69 @@
+"""A keyed table maintained from a stream: committed deltas plus a compacted base.
+
+Each micro-batch commits only the rows it changed, as one delta version
+(cost follows the batch, not the table). Reading takes, per key, the row
+from the newest delta that holds the key, else the base row. Every
+``compact_every`` deltas the merged table is written as a new base that
+records the last delta it includes, so a read touches the base and at most
+``compact_every`` deltas. A replayed micro-batch commits the same rows again
+as a newer delta, which reads the same.
+
+Layout under ``root``: ``deltas/`` and ``base/``, each a versioned folder.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from .versions import VersionedFolder
+
+_SEQ = "_delta_seq"
+
+
+class KeyedChangeLog:
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], compact_every: int = 20):
+        self.spark = spark
+        self.keys = list(keys)
+        self.compact_every = compact_every
+        self.deltas = VersionedFolder(spark, f"{root.rstrip('/')}/deltas")
+        self.base = VersionedFolder(spark, f"{root.rstrip('/')}/base")
+
+    def append(self, changed: DataFrame) -> None:
+        """Commit the changed rows (one per key) as a new delta; compact when enough have gathered."""
+        self.deltas.commit(lambda path: changed.write.parquet(path))
+        base = self._base_entry()
+        pending = self.deltas.entries(after=base[2] if base else 0)
+        if len(pending) >= self.compact_every:
+            self.compact()
+
+    def _base_entry(self):
+        entries = self.base.entries()
+        return entries[-1] if entries else None
+
+    def read(self) -> DataFrame | None:
+        """The current table: per key, the newest delta row, else the base row."""
+        base = self._base_entry()
+        upto = base[2] if base else 0
+        parts = [self.spark.read.parquet(path).withColumn(_SEQ, F.lit(seq))
+                 for seq, path, _ in self.deltas.entries(after=upto)]
+        if base is not None:
+            parts.insert(0, self.spark.read.parquet(base[1]).withColumn(_SEQ, F.lit(0)))
+        if not parts:
+            return None
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        if len(parts) == 1:
+            return rows.drop(_SEQ)
+        values = [c for c in rows.columns if c not in self.keys and c != _SEQ]
+        latest = F.max_by(F.struct(*values), F.col(_SEQ)).alias("_row")
+        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_row.*")
+
+    def compact(self) -> None:
+        """Write the merged table as a new base that includes every delta committed so far."""
+        entries = self.deltas.entries()
+        if not entries:
+            return
+        upto = entries[-1][0]
+        merged = self.read()
+        self.base.commit(lambda path: merged.write.parquet(path), mark=upto)

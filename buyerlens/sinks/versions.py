@@ -22,7 +22,8 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-LOG_SCHEMA = "seq bigint, path string, committed_at timestamp, rows bigint"
+# One row per committed version; ``mark`` is an optional number the writer records with it.
+LOG_SCHEMA = "seq bigint, path string, committed_at timestamp, mark bigint"
 
 
 class VersionedFolder:
@@ -47,18 +48,23 @@ class VersionedFolder:
 
     def history(self) -> list[tuple[int, str]]:
         """(sequence, path) of every committed version, oldest first (the log is one row per commit)."""
+        return [(seq, path) for seq, path, _ in self.entries()]
+
+    def entries(self, after: int = 0) -> list[tuple[int, str, int | None]]:
+        """(sequence, path, mark) of the committed versions with a sequence above ``after``, oldest first."""
         log = self.log()
         if log is None:
             return []
-        return [(r["seq"], r["path"]) for r in log.select("seq", "path").orderBy("seq").collect()]
+        rows = log.where(F.col("seq") > after).select("seq", "path", "mark").orderBy("seq").collect()
+        return [(r["seq"], r["path"], r["mark"]) for r in rows]
 
-    def commit(self, write: Callable[[str], int | None]) -> str:
-        """Write a new version with ``write(path)`` and then record it as current."""
+    def commit(self, write: Callable[[str], object], mark: int | None = None) -> str:
+        """Write a new version with ``write(path)`` and then record it (with ``mark``) as current."""
         latest = self.current()
         seq = 1 if latest is None else latest[0] + 1
         path = f"{self.root}/v-{seq:06d}-{uuid.uuid4().hex[:12]}"
-        rows = write(path)
+        write(path)
         entry = self.spark.createDataFrame(
-            [(seq, path, dt.datetime.now(dt.timezone.utc), rows)], LOG_SCHEMA)
+            [(seq, path, dt.datetime.now(dt.timezone.utc), mark)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return path

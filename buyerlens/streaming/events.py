@@ -27,7 +27,7 @@ from ..operators.engagement import RAW_TYPE, pair_scores, scale_scores, score_ra
 from ..operators.events import (CONTEST_COMMENT, FILTER, PROFILE_COMPLETE, REFERRAL, RULES, event_log,
                                 event_log_output)
 from ..params import SegmentParams
-from ..sinks.store import SegmentStore
+from ..sinks.changelog import KeyedChangeLog
 from ..sinks.versions import VersionedFolder
 from ..sources.tables import PHYSICAL_NAMES, SourceTables, declared_table
 
@@ -111,15 +111,16 @@ class EngagementStream:
     ``weight x boost(count) x sum(recency multipliers)``, and with a fixed
     ``as_of`` every part of a pair is additive. The streaming aggregation keeps
     one state row per pair; each micro-batch emits the pairs it changed
-    (update mode), which replace their rows in a keyed pair store. Scores are
+    (update mode), which replace their rows in a keyed pair table. Scores are
     then the raw sum per profile scaled between the global minimum and
-    maximum, read from the pair store: two scalars and a projection.
+    maximum, read from the pair table: two scalars and a projection. The
+    pair table is a keyed change log, so a trigger writes only changed pairs.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.pairs = SegmentStore(spark, f"{self.root}/pairs", PAIR_KEYS)
+        self.pairs = KeyedChangeLog(spark, f"{self.root}/pairs", PAIR_KEYS, compact_every)
         self.profile_pairs = VersionedFolder(spark, f"{self.root}/profile_pairs")
         self.checkpoint_dir = f"{self.root}/_checkpoint"
 
@@ -133,10 +134,10 @@ class EngagementStream:
 
         self.profile_pairs.commit(write)
         pairs = pair_scores(event_log(tables, params, STREAM_RULES), as_of)
-        store = self.pairs
+        table = self.pairs
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            store.replace_rows(batch)
+            table.append(batch)
 
         writer = (pairs.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint_dir)
                   .foreachBatch(apply))

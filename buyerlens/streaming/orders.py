@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sinks.store import SegmentStore
+from ..sinks.changelog import KeyedChangeLog
 from ..sources.orders import clean_orders, typed_orders_output
 
 
@@ -44,12 +44,14 @@ ROLLUP_OUTPUT = ["profile_id", "first_purchase_date", "last_purchase_date", "fre
 
 
 def maintain_rollup(spark: SparkSession, source_dir: str, schema, store_root: str, checkpoint_dir: str,
-                    max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep one row per buyer (first/last time, order count, exact revenue) in a store.
-
-    The aggregation state lives in the checkpoint; each micro-batch emits the
-    buyers it changed (update mode), which replace their rows in the store by
-    key. Replaying a micro-batch after a failure replaces the same rows again.
+                    max_files_per_trigger: int | None = None, available_now: bool = True,
+                    compact_every: int = 20) -> StreamingQuery:
+    """Keep one row per buyer (first/last time, order count, exact revenue) in a keyed table.
+
+    The aggregation state lives in the checkpoint; each micro-batch emits only
+    the buyers it changed (update mode), committed as one delta of a keyed
+    change log, so a trigger costs what the batch touched. Replaying a
+    micro-batch after a failure commits the same rows again.
     """
     clean = clean_orders(order_stream(spark, source_dir, schema, max_files_per_trigger))
     totals = (clean.where(F.col("profile_id").isNotNull())
@@ -58,11 +60,10 @@ def maintain_rollup(spark: SparkSession, source_dir: str, schema, store_root: st
                    F.max("processed_at").alias("last_purchase_date"),
                    F.count("id").alias("frequency"),
                    F.sum("current_total_price").alias("revenue_exact")))
-    store = SegmentStore(spark, store_root)
+    table = KeyedChangeLog(spark, store_root, ["profile_id"], compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("total_revenue", F.col("revenue_exact").cast("double"))
-        store.replace_rows(rows)
+        table.append(batch.withColumn("total_revenue", F.col("revenue_exact").cast("double")))
 
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(apply))
@@ -71,5 +72,5 @@ def maintain_rollup(spark: SparkSession, source_dir: str, schema, store_root: st
 
 
 def rollup_table(spark: SparkSession, store_root: str) -> DataFrame | None:
-    rows = SegmentStore(spark, store_root).read()
+    rows = KeyedChangeLog(spark, store_root, ["profile_id"]).read()
     return None if rows is None else rows.select(*ROLLUP_OUTPUT)

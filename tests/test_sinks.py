@@ -146,3 +146,21 @@ def test_jdbc_replace_failure_leaves_target(spark):
         jdbc_replace(batch, "segments", lambda: conn, lambda df, t: None)
     assert not any(s.startswith(("DELETE", "INSERT")) for s in conn.committed)
     assert [s for s in conn.committed if s.startswith("DROP TABLE segment_stage_")]
+
+
+def test_keyed_change_log_takes_the_newest_row_per_key(spark, folder):
+    from buyerlens.sinks.changelog import KeyedChangeLog
+
+    log = KeyedChangeLog(spark, f"{folder}/log", ["k", "name"], compact_every=3)
+    assert log.read() is None
+    schema = "k bigint, name string, total bigint"
+    batches = [[(1, "a", 1), (2, "a", 5)], [(1, "a", 2)], [(3, "b", 7), (2, "a", 6)], [(1, "a", 3)], [(1, "b", 9)]]
+    expected = {}
+    for i, batch in enumerate(batches):
+        log.append(spark.createDataFrame(batch, schema))
+        expected.update({(k, n): (k, n, t) for k, n, t in batch})
+        assert rows(log.read()) == norm_rows(expected.values()), i
+    # Three deltas made a base; the next two are read on top of it.
+    assert len(log.base.entries()) == 1 and log.base.entries()[0][2] == 3
+    log.append(spark.createDataFrame(batches[-1], schema))  # a replayed batch reads the same
+    assert rows(log.read()) == norm_rows(expected.values())
