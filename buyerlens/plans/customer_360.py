@@ -10,6 +10,7 @@ in one left join on ``profile_id``; everything else is a projection.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
@@ -76,9 +77,16 @@ def engagement_side(tables: SourceTables, params: SegmentParams) -> DataFrame:
 
 
 def customer_360(tables: SourceTables, params: SegmentParams) -> DataFrame:
-    """The 28-column segment row of every buyer (non-null profile_id of the orders)."""
-    side = order_side(tables, params)
-    scores = engagement_side(tables, params)
+    """The 28-column segment row of every buyer (non-null profile_id of the orders).
+
+    The order side (analysis time, cuts) and the engagement side (score range)
+    each read a few scalars; they are independent, so their jobs are submitted
+    from two threads and share the cluster instead of running one after the other.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        side_job = pool.submit(order_side, tables, params)
+        scores_job = pool.submit(engagement_side, tables, params)
+        side, scores = side_job.result(), scores_job.result()
     merged = with_persona(merge_engagement(side.buyers, scores))
     return R.with_tier_bounds(merged, side.cuts).select(*OUTPUT_COLUMNS)
 
