@@ -6,6 +6,7 @@ from buyerlens.operators import events_sql as EVS
 from buyerlens.operators import rfm_sql as RFM
 from buyerlens.plans import customer_360_sql as C360
 from buyerlens.plans import jobs
+from buyerlens.plans import reports_sql as REP
 from buyerlens.sources import orders_sql as ORD
 
 from .compare import assert_same, duck
@@ -62,6 +63,8 @@ CASES = {
     "customer_360": (jobs.customer_360, C360.CUSTOMER_360_SQL),
     "persona_distribution": (jobs.persona_distribution, C360.PERSONA_DISTRIBUTION_SQL),
     "segment_size_report": (jobs.segment_size_report, C360.SEGMENT_SIZE_REPORT_SQL),
+    "tenant_params": (jobs.tenant_params, REP.TENANT_PARAMS_SQL),
+    "source_validation": (jobs.source_validation, REP.SOURCE_VALIDATION_SQL),
 }
 
 
