@@ -46,3 +46,22 @@ def test_what_if_equals_full_run_per_version(spark, folder):
         mine = got.where(F.col("version") == params.version).select("macro_segment", "persona_overlay", "buyers")
         assert rows(mine) == rows(full), params.version
         assert mine.agg(F.sum("buyers")).first()[0] == buyers
+
+
+def test_approx_cuts_within_stated_rank_error(spark, folder):
+    from buyerlens.operators.quantiles import DEFAULT_ACCURACY
+    from buyerlens.operators.rollup import RFM_COLUMNS
+    from buyerlens.plans.customer_360 import buyer_facts
+
+    cuts = jobs.rfm_cuts_approx(spark, folder).first()
+    buyers = buyer_facts(load_tables(spark, folder), sample_params())[0].select(*RFM_COLUMNS).cache()
+    for column, prefix in (("frequency", "frequency"), ("recency_days", "recency"), ("total_revenue", "revenue")):
+        values = buyers.where(F.col(column).isNotNull())
+        n = values.count()
+        for side, p in (("low", 0.25), ("high", 0.75)):
+            v = cuts[f"{prefix}_{side}"]
+            below = values.where(F.col(column) < v).count()
+            upto = values.where(F.col(column) <= v).count()
+            slack = n / DEFAULT_ACCURACY + 1
+            # Some rank held by the value lies within the error of the target rank p * n.
+            assert below - slack <= p * n <= upto + slack, (column, side)
