@@ -31,8 +31,9 @@ BACKFILL_DATES = [dt.date(2026, 7, 31), dt.date(2026, 8, 31), dt.date(2026, 9, 3
                   dt.date(2026, 10, 31), dt.date(2026, 11, 30), dt.date(2026, 12, 31)]
 
 
-def _tables(spark: SparkSession, sf_dir: str) -> SourceTables:
-    return load_tables(spark, sf_dir)
+def _tables(spark: SparkSession, sf_dir: str, settings: bool = False) -> SourceTables:
+    """The tenant tables; the settings table only for the jobs that resolve parameters from it."""
+    return load_tables(spark, sf_dir, with_settings=settings)
 
 
 # ---- order side -------------------------------------------------------------
@@ -263,14 +264,14 @@ def segment_size_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def settings_what_if(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lifecycle segment and persona split under every stored settings version."""
-    return reports.settings_what_if(_tables(spark, sf_dir), as_of=sample_params().as_of)
+    return reports.settings_what_if(_tables(spark, sf_dir, settings=True), as_of=sample_params().as_of)
 
 
 # ---- parameters and validation ---------------------------------------------
 
 def tenant_params(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current settings with the resolved weight of all 18 keys."""
-    return reports.tenant_params(_tables(spark, sf_dir).settings)
+    return reports.tenant_params(_tables(spark, sf_dir, settings=True).settings)
 
 
 def source_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -280,4 +281,4 @@ def source_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def current_params(spark: SparkSession, sf_dir: str) -> SegmentParams:
     """Parameters of the latest settings version, with the pinned engagement clock."""
-    return params_from_settings(_tables(spark, sf_dir).settings, as_of=sample_params().as_of)
+    return params_from_settings(_tables(spark, sf_dir, settings=True).settings, as_of=sample_params().as_of)

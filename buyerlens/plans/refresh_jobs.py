@@ -28,7 +28,7 @@ def segment_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def segments_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the customer 360 rows as CSV and read them back with their types."""
-    rows = customer_360(load_tables(spark, sf_dir), sample_params())
+    rows = customer_360(load_tables(spark, sf_dir, with_settings=False), sample_params())
     export = CsvExport(spark, scratch_path(spark, "segment-csv"))
     export.write(rows)
     return export.read(OUTPUT_SCHEMA)
