@@ -39,7 +39,7 @@ def _cuts_cte(high_override: str = "NULL", low_override: str = "NULL") -> str:
 )"""
 
 
-def _labelled_cte(high_override: str = "NULL", low_override: str = "NULL") -> str:
+def _labelled_cte(high_override: str = "NULL", low_override: str = "NULL", cycle: int = 30) -> str:
     return f"""{BUYERS_CTE},
 {_cuts_cte(high_override, low_override)},
 tiers AS (
@@ -47,8 +47,8 @@ tiers AS (
     CASE WHEN frequency >= c.frequency_high THEN 'High' WHEN frequency <= c.frequency_low THEN 'Low' ELSE 'Medium' END AS f_tier,
     CASE WHEN total_revenue >= c.revenue_high THEN 'High' WHEN total_revenue <= c.revenue_low THEN 'Low' ELSE 'Medium' END AS m_tier,
     CASE WHEN recency_days <= c.recency_low THEN 'High' WHEN recency_days >= c.recency_high THEN 'Low' ELSE 'Medium' END AS r_tier,
-    CASE WHEN lifespan <= 30 AND frequency = 1 THEN 'New'
-         WHEN last_purchase_date IS NOT NULL AND recency_days > 30 THEN 'Inactive'
+    CASE WHEN lifespan <= {cycle} AND frequency = 1 THEN 'New'
+         WHEN last_purchase_date IS NOT NULL AND recency_days > {cycle} THEN 'Inactive'
          ELSE 'Returning' END AS audience_type
   FROM rfm, cuts c
 ),
@@ -69,7 +69,7 @@ valued AS (
     round_even(
       CASE WHEN lifespan IS NULL OR frequency = 0 THEN NULL
            ELSE raw_aov * (frequency::DOUBLE / (greatest(lifespan, 1)::DOUBLE / 365.0::DOUBLE)) * 3.0::DOUBLE END
-      * CASE WHEN recency_days > 60 THEN 0.10::DOUBLE WHEN recency_days > 30 THEN 0.50::DOUBLE ELSE 1.0::DOUBLE END
+      * CASE WHEN recency_days > {2 * cycle} THEN 0.10::DOUBLE WHEN recency_days > {cycle} THEN 0.50::DOUBLE ELSE 1.0::DOUBLE END
       * 100, 0) / 100 AS predicted_cltv
   FROM labelled
 ),
@@ -93,6 +93,11 @@ bounded AS (
 
 SEGMENT_CTE = _labelled_cte()
 
+
+def segment_cte(cycle: int) -> str:
+    """The labelled buyers under another expected purchase cycle (other parameters as sample)."""
+    return _labelled_cte(cycle=cycle)
+
 CUSTOMER_ROLLUP_SQL = f"""WITH {BUYERS_CTE}
 SELECT profile_id, first_purchase_date, last_purchase_date, frequency, total_revenue FROM rfm"""
 

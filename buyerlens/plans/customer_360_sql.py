@@ -3,9 +3,11 @@ with the sample parameters and as_of 2026-12-31.
 """
 
 from ..operators.events_sql import ENGAGEMENT_CTE
-from ..operators.rfm_sql import SEGMENT_CTE
+from ..operators.rfm_sql import SEGMENT_CTE, segment_cte
 
-_MERGED_CTE = f"""{SEGMENT_CTE},
+
+def _merged_cte(segments: str) -> str:
+    return f"""{segments},
 {ENGAGEMENT_CTE},
 merged AS (
   SELECT b.*,
@@ -28,13 +30,23 @@ personas AS (
   FROM merged
 )"""
 
-CUSTOMER_360_SQL = f"""WITH {_MERGED_CTE}
+
+_MERGED_CTE = _merged_cte(SEGMENT_CTE)
+
+_C360_SELECT = """
 SELECT profile_id, first_purchase_date, last_purchase_date, frequency, total_revenue, recency_days, lifespan,
        audience_type, f_tier, m_tier, r_tier, macro_segment, purchase_tier, historical_cltv, aov, predicted_cltv,
        name_of_segment, ces_score, engagement_level, persona_overlay, frequency_min, frequency_max, monetary_min,
        monetary_max, recency_min, recency_max, ces_min, ces_max
 FROM personas"""
 
+CUSTOMER_360_SQL = f"WITH {_MERGED_CTE}{_C360_SELECT}"
+
+
+def customer_360_sql(cycle: int) -> str:
+    """customer_360 under another expected purchase cycle (other parameters as sample)."""
+    return f"WITH {_merged_cte(segment_cte(cycle))}{_C360_SELECT}"
+
 CUSTOMER_ENGAGEMENT_MERGE_SQL = f"WITH {_MERGED_CTE} SELECT profile_id, ces_score, engagement_level FROM merged"
 
 PERSONAS_SQL = f"WITH {_MERGED_CTE} SELECT profile_id, persona_overlay, ces_min, ces_max FROM personas"
