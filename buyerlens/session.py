@@ -7,13 +7,17 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings for a segmentation run: UTC, adaptive execution with skew-join
-# splitting and partition coalescing, streaming state in RocksDB (off-heap,
-# spills to local disk, checkpointed to the shared folder), no web UI.
+# splitting and partition coalescing, a join side is broadcast only when its
+# measured size is under 10 MB (planned or, at run time, actual; larger sides
+# sort-merge), streaming state in RocksDB (off-heap, spills to local disk,
+# checkpointed to the shared folder), no web UI.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
