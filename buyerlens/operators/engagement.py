@@ -147,6 +147,41 @@ def scale_scores(raw: DataFrame, lo: Decimal | None, hi: Decimal | None) -> Data
     return with_a.select("profile_id", ces.alias("ces_score"), _level(F.col("_a"), spread).alias("engagement_level"))
 
 
+def scale_scores_by(raw: DataFrame, key: str, ranges: dict) -> DataFrame:
+    """``scale_scores`` where each value of ``key`` has its own (min, max), in one pass.
+
+    The per-key minimum and spread enter as literal ``when`` chains; a key
+    whose max equals its min (or that has no range) gets a null score and
+    'Very Low', as in ``scale_scores``.
+    """
+    usable = {k: (Decimal(lo), Decimal(hi) - Decimal(lo)) for k, (lo, hi) in ranges.items()
+              if lo is not None and hi is not None and hi != lo}
+    k = F.col(key)
+    lo_expr = spread_expr = None
+    for value, (lo, spread) in usable.items():
+        cond = k == F.lit(value)
+        lo_lit, spread_lit = F.lit(lo).cast(RAW_TYPE), F.lit(spread).cast(RAW_TYPE)
+        lo_expr = F.when(cond, lo_lit) if lo_expr is None else lo_expr.when(cond, lo_lit)
+        spread_expr = F.when(cond, spread_lit) if spread_expr is None else spread_expr.when(cond, spread_lit)
+    if lo_expr is None:
+        return raw.select(key, "profile_id", F.lit(None).cast("bigint").alias("ces_score"),
+                          F.lit("Very Low").alias("engagement_level"))
+    with_a = raw.withColumns({"_a": (F.col("raw_score") - lo_expr).cast(RAW_TYPE), "_s": spread_expr})
+    ces = F.expr("(200BD * _a + _s) div (2BD * _s)").cast("bigint")
+    hundred = F.lit(Decimal(100)).cast("decimal(3,0)")
+    level = None
+    for name, floor, _ in LEVEL_RANGES:
+        if name in ("Very Low", "Not Active"):
+            continue
+        cond = hundred * F.col("_a") >= F.lit(Decimal(floor)) * F.col("_s")
+        level = F.when(cond, F.lit(name)) if level is None else level.when(cond, F.lit(name))
+    scored = F.col("_s").isNotNull()
+    return with_a.select(key, "profile_id",
+                         F.when(scored, ces).alias("ces_score"),
+                         F.when(scored, level.otherwise(F.lit("Very Low"))).otherwise(F.lit("Very Low"))
+                         .alias("engagement_level"))
+
+
 def engagement_scores(events: DataFrame, as_of: dt.date) -> DataFrame:
     """0-100 score and level for every profile with an event (unsorted)."""
     raw = raw_scores(events, as_of).persist(StorageLevel.MEMORY_AND_DISK)

@@ -71,7 +71,8 @@ def engagement_backfill(tables: SourceTables, params: SegmentParams, dates: list
 
     Each event is fanned out (a generator, no join) to the dates whose window
     holds it, then scored per (date, profile, event name); min and max are
-    per date. Profile attributes are their current values.
+    per date (one small grouped read) and the scaling is one projection.
+    Profile attributes are their current values.
     """
     dates = sorted(set(dates))
     if not dates:
@@ -85,11 +86,7 @@ def engagement_backfill(tables: SourceTables, params: SegmentParams, dates: list
     raw = E.raw_scores(fanned, "as_of", keys=("as_of",)).persist(StorageLevel.MEMORY_AND_DISK)
     ranges = {r["as_of"]: (r["lo"], r["hi"]) for r in
               raw.groupBy("as_of").agg(F.min("raw_score").alias("lo"), F.max("raw_score").alias("hi")).collect()}
-    parts = []
-    for day, (lo, hi) in sorted(ranges.items()):
-        scored = E.scale_scores(raw.where(F.col("as_of") == F.lit(day)), lo, hi)
-        parts.append(scored.select(F.lit(day).alias("as_of"), "profile_id", "ces_score", "engagement_level"))
-    return reduce(DataFrame.unionByName, parts)
+    return E.scale_scores_by(raw, "as_of", ranges)
 
 
 def _weighted_raw(pairs: DataFrame, params: SegmentParams) -> DataFrame:
