@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ..functions import labels as L
 from ..operators import engagement as E
 from ..operators import events as EV
-from ..operators import rfm as R
 from ..operators.persona import merge_engagement, with_persona
 from ..params import DEFAULT_WEIGHTS, SegmentParams, all_settings_params, params_from_settings
 from ..sources.tables import SourceTables
