@@ -58,6 +58,7 @@ CASES = {
     "engagement_scores": (jobs.engagement_scores, EVS.ENGAGEMENT_SCORES_SQL),
     "engagement_custom_weights": (jobs.engagement_custom_weights, EVS.ENGAGEMENT_CUSTOM_WEIGHTS_SQL),
     "event_mix": (jobs.event_mix, EVS.EVENT_MIX_SQL),
+    "engagement_backfill": (jobs.engagement_backfill, EVS.ENGAGEMENT_BACKFILL_SQL),
     "customer_engagement_merge": (jobs.customer_engagement_merge, C360.CUSTOMER_ENGAGEMENT_MERGE_SQL),
     "personas": (jobs.personas, C360.PERSONAS_SQL),
     "customer_360": (jobs.customer_360, C360.CUSTOMER_360_SQL),
