@@ -8,6 +8,7 @@ money are exact decimal sums reported as doubles.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from functools import reduce
 
@@ -108,16 +109,21 @@ def settings_what_if(tables: SourceTables, as_of: dt.date | None = None) -> Data
     base = versions[-1]
     events = EV.event_log(tables, base, counted=True)
     pairs = E.pair_scores(events, base.effective_as_of()).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
-    for params in versions:
+
+    def split(params: SegmentParams) -> DataFrame:
         raw = _weighted_raw(pairs, params).persist(StorageLevel.MEMORY_AND_DISK)
         lo, hi = E.score_range(raw)
         scores = E.scale_scores(raw, lo, hi)
         side = order_side(tables, params)
         customers = with_persona(merge_engagement(side.buyers, scores))
-        parts.append(customers.groupBy("macro_segment", "persona_overlay")
-                     .agg(F.count(F.lit(1)).alias("buyers"))
-                     .select(F.lit(params.version).cast("bigint").alias("version"), "macro_segment", "persona_overlay", "buyers"))
+        return (customers.groupBy("macro_segment", "persona_overlay")
+                .agg(F.count(F.lit(1)).alias("buyers"))
+                .select(F.lit(params.version).cast("bigint").alias("version"), "macro_segment", "persona_overlay", "buyers"))
+
+    # Each version reads a few scalars (cuts, score range); the versions are independent, so
+    # their jobs are submitted from a few threads and share the cluster.
+    with ThreadPoolExecutor(max_workers=min(4, len(versions))) as pool:
+        parts = list(pool.map(split, versions))
     return reduce(DataFrame.unionByName, parts)
 
 
