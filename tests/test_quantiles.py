@@ -30,3 +30,4 @@ def test_approx_quantiles_within_rank_error(spark):
     row = approx_quantiles(df, ["x"], [0.25, 0.75], accuracy=1000).first()
     for got, p in zip(row["x"], (0.25, 0.75)):
         assert abs(got - p * 9999) <= 10000 / 1000 + 1
+
