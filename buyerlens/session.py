@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a segmentation run: UTC, adaptive execution with skew-join
 # splitting and partition coalescing, a join side is broadcast only when its
@@ -60,3 +60,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that later steps read more than once to a run-unique shared folder, and read it back.
+
+    Unlike a cached table it survives the loss of executors, holds no executor
+    memory, and never serves a later run over the same input paths.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
