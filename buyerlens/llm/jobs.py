@@ -7,15 +7,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerlens.llm.language import predict_languages
 from buyerlens.llm.packing import pack_documents
+from buyerlens.llm.quality import Model, fit_quality, score_quality
+from buyerlens.llm.sample import bounded_sample
 from buyerlens.llm.similarity_join import similar_documents
 from buyerlens.llm.token_counts import count_tokens, squeeze_blanks
 from buyerlens.session import scratch_path
 
 SEQUENCE_TOKENS = 2048
+KEEP_SCORE = 0.3  # a document is rejected only below this chance of being good
 
 
 def tokenizer_path(name: str) -> str:
@@ -26,6 +30,33 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(id_col: str, folds: int) -> Column:
+    """A fixed fold of each row: the CRC-32 of its id as text, modulo ``folds``. A null id is in fold 0."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds, F.lit(0))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them; the rest is held out."""
+    docs = table(spark, folder, "documents")
+    found = predict_languages(docs, docs.where(fold("doc_id", 3) != 1))
+    return found.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels; the rest is held out."""
+    docs = table(spark, folder, "documents")
+    known = table(spark, folder, "labels").where(fold("doc_id", 5) != 0)
+    found = score_quality(docs, quality_model(docs, known))
+    return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+                        (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> Model:
+    """A quality model fitted to a sample of the labels; as its size is bounded, it may be broadcast to find the texts."""
+    sample = bounded_sample(labels.where("quality is not null").select("doc_id", "quality"), "doc_id", sample_rows)
+    return fit_quality(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), sample_rows=2 * sample_rows)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles overlap by 80 % or more."""
     return similar_documents(table(spark, folder, "documents"), n=5, percent=80)
