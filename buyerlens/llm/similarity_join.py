@@ -6,7 +6,8 @@ least T = threshold * n of them. The join uses this twice:
 
 1. Across the corpus, on the elements with the smallest codes of each set (all of
    a small set). A set of which too few occur in any other set has no partner and
-   is done. What is left falls into blocks of sets connected by common elements.
+   is done. What is left falls into blocks of sets connected by their rarest
+   common elements.
 2. Inside a block, by DivideSkip: each set looks up the inverted lists of its
    elements, merges the short lists and counts, and probes the long lists by
    binary search for the few candidates that can still reach T. Overlaps are then
@@ -27,7 +28,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerlens.llm.graph import components
@@ -221,13 +222,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = stored(summary.where("size > 0 and id is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("sample").alias("sample")), "classes")
 
-    elements = classes.select("id", F.explode("sample").alias("element"))
-    repeated = elements.groupBy("element").agg(F.count("*").alias("lists")).where("lists > 1").select("element")
-    shared = stored(elements.join(repeated, "element"), "shared")
     bound = F.when(F.col("size") > SAMPLE, least_shared(SAMPLE + 1, percent)).otherwise(F.ceil(F.col("size") * percent / 100))
-    open_sets = shared.groupBy("id").agg(F.count("*").alias("hits")).join(classes.select("id", "size", "copies"), "id").where(
-        F.col("hits") >= bound).select("id", "copies")
-    postings = shared.join(open_sets, "id").select("id", "element")
+    elements = classes.select("id", bound.alias("least"), F.explode("sample").alias("element"))
+    repeated = elements.groupBy("element").agg(F.count("*").alias("lists")).where("lists > 1")
+    # Of h elements found elsewhere, a partner misses at most h - least. So it has one of the h - least + 1
+    # with the shortest lists, and the long lists of common passages tie no unrelated texts together.
+    own = Window.partitionBy("id")
+    postings = stored(elements.join(repeated, "element").select(
+        "id", "element", (F.count("*").over(own) - F.col("least")).alias("spare"),
+        F.row_number().over(own.orderBy("lists", "element")).alias("rank")).where("rank <= spare + 1").select("id", "element"), "postings")
     lowest = postings.groupBy("element").agg(F.min("id").alias("b"))
     blocks = components(postings.join(lowest, "element").select(F.col("id").alias("a"), "b"))
 
