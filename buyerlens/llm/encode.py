@@ -1,6 +1,6 @@
-"""Token ids of whole texts, each distinct piece of text encoded once per task.
+"""Tokens of whole texts, at a speed that suits a large corpus.
 
-A piece starts at a space that follows a character other than white space. The
+``PieceEncoder`` encodes each distinct piece of text once per task. A piece starts at a space that follows a character other than white space. The
 pre-tokenizers of byte-level and word-end BPE always begin a token there, so the
 ids of a text are those of its pieces in a row. A tokenizer whose tokens run
 from a word into the next space must not be used here.
@@ -8,9 +8,11 @@ from a word into the next space must not be used here.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 
@@ -58,5 +60,36 @@ class PieceEncoder:
         return [[known[piece] for piece in row] for row in cut]
 
 
-def id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LONG_TEXT = 200_000  # characters; longer texts go to the slower library, which bears words of any length
+
+
+def _byte_of_letter() -> dict[str, int]:
+    """The byte that each letter of a byte-level vocabulary stands for: itself if printable, else from 256 on."""
+    printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    rest = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(rest)}
+
+
+@lru_cache(maxsize=2)
+def _fast_encoding(path: str):
+    """A faster encoder of a byte-level BPE file whose ids are in the order of its merges."""
+    import tiktoken
+
+    spec = json.loads(Path(path).read_text(encoding="utf-8"))
+    special = {x["content"] for x in spec["added_tokens"]}
+    letters = _byte_of_letter()
+    vocabulary = {word: id_ for word, id_ in spec["model"]["vocab"].items() if word not in special}
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in spec["model"]["merges"]]
+    if spec["pre_tokenizer"]["type"] != "ByteLevel" or any(vocabulary[word] != 256 + k for k, word in enumerate(merged)):
+        raise ValueError(f"{path} is not a byte-level BPE file with ids in the order of its merges")
+    ranks = {bytes(letters[c] for c in word): id_ for word, id_ in vocabulary.items()}
+    return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}), special
+
+
+def byte_level_ids(path: str, text: str) -> np.ndarray:
+    """The ids that the tokenizer file gives a text, without added special tokens, as 32-bit numbers."""
+    encoding, special = _fast_encoding(path)
+    if len(text) > _LONG_TEXT or any(word in text for word in special):
+        return np.array(load_tokenizer(path).encode(text, add_special_tokens=False).ids, "<u4")
+    return np.array(encoding.encode_ordinary(text), "<u4")

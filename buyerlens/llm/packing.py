@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerlens.llm.encode import PieceEncoder, id_bytes
+from buyerlens.llm.encode import byte_level_ids
 from buyerlens.session import stored
 
 GROUP_PIECES = 4000
@@ -29,22 +29,18 @@ PIECES = "id {id}, piece int, start long, length long, ids_crc32 long"
 
 def _cut(tokenizer: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = PieceEncoder(tokenizer, id_bytes), id_bytes([end_id])
         for batch in batches:
             row, piece, start, length, crc = [], [], [], [], []
-            for begin in range(0, batch.num_rows, 500):
-                texts = batch.column(1).slice(begin, 500).to_pylist()
-                for k, parts in enumerate(encoder([text or "" for text in texts]), begin):
-                    ids = b"".join(parts) + end
-                    n = len(ids) // 4
-                    at, size = 0, (n - 1) % capacity + 1
-                    for number in range(-(-n // capacity)):
-                        row.append(k)
-                        piece.append(number)
-                        start.append(at)
-                        length.append(size)
-                        crc.append(zlib.crc32(ids[4 * at : 4 * (at + size)]))
-                        at, size = at + size, capacity
+            for k, text in enumerate(batch.column(1)):
+                ids = np.append(byte_level_ids(tokenizer, text.as_py() or ""), np.uint32(end_id))
+                at, size = 0, (len(ids) - 1) % capacity + 1
+                for number in range(-(-len(ids) // capacity)):
+                    row.append(k)
+                    piece.append(number)
+                    start.append(at)
+                    length.append(size)
+                    crc.append(zlib.crc32(ids[at : at + size]))
+                    at, size = at + size, capacity
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
                  *(pa.array(x, pa.int64()) for x in (start, length, crc))],
