@@ -10,8 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyerlens.llm.decontaminate import contaminated
 from buyerlens.llm.language import predict_languages
+from buyerlens.llm.licences import find_licences
+from buyerlens.llm.nearest import top_matches
 from buyerlens.llm.packing import pack_documents
+from buyerlens.llm.personal_data import personal_data
 from buyerlens.llm.quality import Model, fit_quality, score_quality
 from buyerlens.llm.sample import bounded_sample
 from buyerlens.llm.similarity_join import similar_documents
@@ -57,6 +61,26 @@ def quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -
     return fit_quality(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), sample_rows=2 * sample_rows)
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items."""
+    return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return top_matches(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return find_licences(table(spark, folder, "documents"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles overlap by 80 % or more."""
     return similar_documents(table(spark, folder, "documents"), n=5, percent=80)
