@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from buyerlens.llm.decontaminate import contaminated
 from buyerlens.llm.language import predict_languages
+from buyerlens.llm.language_model import score_texts
 from buyerlens.llm.licences import find_licences
 from buyerlens.llm.nearest import top_matches
 from buyerlens.llm.packing import pack_documents
@@ -81,6 +82,13 @@ def licences(spark: SparkSession, folder: str) -> DataFrame:
     return find_licences(table(spark, folder, "documents"))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, learned from four fifths of them; the rest is held out."""
+    docs = table(spark, folder, "documents")
+    found = score_texts(docs, docs.where(fold("doc_id", 5) != 1))
+    return found.select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), *found.columns[1:])
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles overlap by 80 % or more."""
     return similar_documents(table(spark, folder, "documents"), n=5, percent=80)
