@@ -11,13 +11,13 @@ from pyspark.sql import Column, functions as F, types as T
 
 # Order time written 'YYYY-MM-DD HH:MM:SS' or with 'T', optional fraction,
 # optional 'Z' or '+HH:MM'/'-HH:MM' offset; year 0000 is not a calendar year.
-ORDER_TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ORDER_TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # A finite decimal number with an optional minus and '.' as the decimal point.
-PRICE_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PRICE_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
-DEFAULT_PRICE_TYPE = "decimal(18,4)"
+DEFAULT_PRICE_TYPE = "decimal(28,10)"
 
 
 def parse_order_time(col: Column | str, data_type: T.DataType | None = None) -> Column:

@@ -17,9 +17,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ..session import stored
 from ..functions.labels import LEVEL_RANGES
 
 MULT_TYPE = "decimal(2,1)"
@@ -69,12 +69,16 @@ def event_frequency(events: DataFrame) -> DataFrame:
 def event_scores(events: DataFrame, as_of: dt.date) -> DataFrame:
     """Every event with its age, multipliers and exact score.
 
-    The counts are aggregated (skew-safe) and joined back on
-    (profile_id, event_name); adaptive execution splits a hot key.
+    Identical events are counted before the shuffle, so the window over a very
+    active member holds at most one row per day and weight. Each counted row is
+    then repeated as often as it occurred.
     """
-    counts = event_frequency(events)
+    day = ["profile_id", "event_name", "event_date", "weight"]
+    counted = events.groupBy(*day).agg(F.sum(_multiplicity(events)).alias("n"))
+    counts = F.sum("n").over(Window.partitionBy("profile_id", "event_name"))
     age = days_since(F.col("event_date"), as_of)
-    scored = (events.join(counts, ["profile_id", "event_name"], "inner")
+    scored = (counted.withColumn("event_count", counts)
+              .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n"))))
               .withColumn("days_since", age)
               .withColumn("recency_mult", recency_multiplier(F.col("days_since")))
               .withColumn("boost", frequency_boost(F.col("event_count"))))
@@ -184,7 +188,7 @@ def scale_scores_by(raw: DataFrame, key: str, ranges: dict) -> DataFrame:
 
 def engagement_scores(events: DataFrame, as_of: dt.date) -> DataFrame:
     """0-100 score and level for every profile with an event (unsorted)."""
-    raw = raw_scores(events, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = stored(raw_scores(events, as_of), "raw-scores")
     lo, hi = score_range(raw)
     return scale_scores(raw, lo, hi)
 

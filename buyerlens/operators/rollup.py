@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -60,11 +59,3 @@ def buyers_from_groups(groups: DataFrame, analysis_micros: int | None) -> DataFr
 
 ROLLUP_COLUMNS = ["profile_id", "first_purchase_date", "last_purchase_date", "frequency", "total_revenue"]
 RFM_COLUMNS = ROLLUP_COLUMNS + ["recency_days", "lifespan"]
-
-
-def persisted(df: DataFrame) -> DataFrame:
-    """Keep a small, reused intermediate (one row per buyer) in memory and disk.
-
-    Lost blocks are recomputed from lineage, so executor loss is survived.
-    """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -58,7 +58,7 @@ class SegmentParams:
 
     ``as_of`` is the engagement clock (the rolling window ends there);
     ``analysis_ts`` optionally pins the order-side clock, which otherwise is
-    the latest order time. ``order_limit`` is an opt-in cap for trial runs.
+    the latest order time.
     """
 
     expected_cycle_days: int = 30
@@ -72,7 +72,6 @@ class SegmentParams:
     as_of: dt.date | None = None
     window_days: int = DEFAULT_WINDOW_DAYS
     analysis_ts: dt.datetime | None = None
-    order_limit: int | None = None
     tenant_id: str | None = None
     version: int | None = None
 

@@ -19,10 +19,11 @@ from ..operators import engagement as E
 from ..operators import events as EV
 from ..operators import rfm as R
 from ..operators.persona import merge_engagement, with_persona
-from ..operators.rollup import buyers_from_groups, latest_micros, order_groups, persisted, to_micros
+from ..operators.rollup import buyers_from_groups, latest_micros, order_groups, to_micros
 from ..operators.value import with_value
 from ..params import SegmentParams
-from ..sources.orders import cap_orders, clean_orders
+from ..session import stored
+from ..sources.orders import clean_orders
 from ..sources.tables import SourceTables
 
 OUTPUT_COLUMNS = [
@@ -54,10 +55,7 @@ class OrderSide:
 
 def buyer_facts(tables: SourceTables, params: SegmentParams) -> tuple[DataFrame, int | None]:
     """Per-buyer rollup with recency and lifespan, and the analysis time it used."""
-    orders = tables.orders
-    if params.order_limit is not None:
-        orders = cap_orders(orders, params.order_limit)
-    groups = persisted(order_groups(clean_orders(orders)))
+    groups = stored(order_groups(clean_orders(tables.orders)), "order-groups")
     analysis = to_micros(params.analysis_ts) if params.analysis_ts is not None else latest_micros(groups)
     return buyers_from_groups(groups, analysis), analysis
 

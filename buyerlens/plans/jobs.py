@@ -21,7 +21,7 @@ from ..operators.quantiles import approx_quantiles
 from ..operators.rollup import ROLLUP_COLUMNS, RFM_COLUMNS, analysis_time_frame, order_groups
 from ..params import SegmentParams, params_from_settings, sample_params
 from ..sources.orders import cap_orders, clean_orders, extract_orders, typed_orders_output
-from ..sources.tables import SourceTables, load_raw_frames, load_tables, validation_report
+from ..sources.tables import SourceTables, load_raw_frames, require_valid, load_tables, validation_report
 from . import reports
 from .customer_360 import buyer_facts, customer_360 as build_customer_360, engagement_side, order_side
 
@@ -275,8 +275,10 @@ def tenant_params(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Presence and usable type of every required source column."""
-    return validation_report(spark, load_raw_frames(spark, sf_dir))
+    """Presence and usable type of every required source column; an error names the first that fails."""
+    frames = load_raw_frames(spark, sf_dir)
+    require_valid(frames)
+    return validation_report(spark, frames)
 
 
 def current_params(spark: SparkSession, sf_dir: str) -> SegmentParams:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ..params import SegmentParams, params_from_settings
+from ..session import stored
 from ..sinks.csv import CsvExport
 from ..sinks.publish import PublishResult, publish
 from ..sinks.store import SegmentStore
@@ -42,5 +43,5 @@ def segment_refresh(tables: SourceTables, store: SegmentStore, csv: CsvExport |
     resolved = resolve_params(tables, params, as_of)
     if tables.orders.isEmpty():
         return RefreshResult(empty_customer_360(tables.spark), PublishResult(False), resolved)
-    rows = customer_360(tables, resolved)
+    rows = stored(customer_360(tables, resolved), "segment-batch")  # what is published is also what is returned
     return RefreshResult(rows, publish(rows, store, csv), resolved)

@@ -12,7 +12,6 @@ from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions import labels as L
@@ -20,6 +19,7 @@ from ..operators import engagement as E
 from ..operators import events as EV
 from ..operators.persona import merge_engagement, with_persona
 from ..params import DEFAULT_WEIGHTS, SegmentParams, all_settings_params, params_from_settings
+from ..session import stored
 from ..sources.tables import SourceTables
 from .customer_360 import order_side
 
@@ -83,7 +83,7 @@ def engagement_backfill(tables: SourceTables, params: SegmentParams, dates: list
     in_window = F.filter(candidates, lambda a: (F.col("event_date") <= a)
                          & (F.col("event_date") >= F.date_sub(a, params.window_days)))
     fanned = events.withColumn("as_of", F.explode(in_window))
-    raw = E.raw_scores(fanned, "as_of", keys=("as_of",)).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = stored(E.raw_scores(fanned, "as_of", keys=("as_of",)), "raw-scores")
     ranges = {r["as_of"]: (r["lo"], r["hi"]) for r in
               raw.groupBy("as_of").agg(F.min("raw_score").alias("lo"), F.max("raw_score").alias("hi")).collect()}
     return E.scale_scores_by(raw, "as_of", ranges)
@@ -108,10 +108,10 @@ def settings_what_if(tables: SourceTables, as_of: dt.date | None = None) -> Data
         return tables.spark.createDataFrame([], "version bigint, macro_segment string, persona_overlay string, buyers bigint")
     base = versions[-1]
     events = EV.event_log(tables, base, counted=True)
-    pairs = E.pair_scores(events, base.effective_as_of()).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = stored(E.pair_scores(events, base.effective_as_of()), "pair-scores")
 
     def split(params: SegmentParams) -> DataFrame:
-        raw = _weighted_raw(pairs, params).persist(StorageLevel.MEMORY_AND_DISK)
+        raw = stored(_weighted_raw(pairs, params), "raw-scores")
         lo, hi = E.score_range(raw)
         scores = E.scale_scores(raw, lo, hi)
         side = order_side(tables, params)

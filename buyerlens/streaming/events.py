@@ -29,6 +29,7 @@ from ..operators.events import (CONTEST_COMMENT, FILTER, PROFILE_COMPLETE, REFER
 from ..params import SegmentParams
 from ..sinks.changelog import KeyedChangeLog
 from ..sinks.versions import VersionedFolder
+from ..session import stored
 from ..sources.tables import PHYSICAL_NAMES, SourceTables, declared_table
 
 # Logical names of the tables that arrive as streams.
@@ -156,6 +157,6 @@ class EngagementStream:
         pairs = self.all_pairs()
         if pairs is None:
             return self.spark.createDataFrame([], "profile_id bigint, ces_score bigint, engagement_level string")
-        raw = pairs.groupBy("profile_id").agg(F.sum("score").cast(RAW_TYPE).alias("raw_score")).cache()
+        raw = stored(pairs.groupBy("profile_id").agg(F.sum("score").cast(RAW_TYPE).alias("raw_score")), "raw-scores")
         lo, hi = score_range(raw)
         return scale_scores(raw, lo, hi)

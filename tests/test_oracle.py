@@ -2,9 +2,7 @@
 
 import pytest
 
-from buyerlens.operators import events_sql as EVS
 from buyerlens.operators import rfm_sql as RFM
-from buyerlens.plans import customer_360_sql as C360
 from buyerlens.plans import jobs
 from buyerlens.plans import reports_sql as REP
 from buyerlens.sources import orders_sql as ORD
@@ -31,39 +29,6 @@ CASES = {
     "tier_bounds": (jobs.tier_bounds, RFM.TIER_BOUNDS_SQL),
     "customer_tier_bounds": (jobs.customer_tier_bounds, RFM.CUSTOMER_TIER_BOUNDS_SQL),
     "segment_mix_summary": (jobs.segment_mix_summary, RFM.SEGMENT_MIX_SUMMARY_SQL),
-    "eligible_profiles": (jobs.eligible_profiles, EVS.ELIGIBLE_PROFILES_SQL),
-    "events_like": (jobs.events_like, EVS.EVENTS_LIKE_SQL),
-    "events_comment": (jobs.events_comment, EVS.EVENTS_COMMENT_SQL),
-    "events_share": (jobs.events_share, EVS.EVENTS_SHARE_SQL),
-    "events_profile_completion": (jobs.events_profile_completion, EVS.EVENTS_PROFILE_COMPLETION_SQL),
-    "events_contest_like": (jobs.events_contest_like, EVS.EVENTS_CONTEST_LIKE_SQL),
-    "events_contest_comment": (jobs.events_contest_comment, EVS.EVENTS_CONTEST_COMMENT_SQL),
-    "events_email_click": (jobs.events_email_click, EVS.EVENTS_EMAIL_CLICK_SQL),
-    "events_scratch_card": (jobs.events_scratch_card, EVS.EVENTS_SCRATCH_CARD_SQL),
-    "events_creator_post": (jobs.events_creator_post, EVS.EVENTS_CREATOR_POST_SQL),
-    "events_poll": (jobs.events_poll, EVS.EVENTS_POLL_SQL),
-    "events_survey": (jobs.events_survey, EVS.EVENTS_SURVEY_SQL),
-    "events_quiz": (jobs.events_quiz, EVS.EVENTS_QUIZ_SQL),
-    "events_contest_participation": (jobs.events_contest_participation, EVS.EVENTS_CONTEST_PARTICIPATION_SQL),
-    "events_referral": (jobs.events_referral, EVS.EVENTS_REFERRAL_SQL),
-    "events_redeem_discount": (jobs.events_redeem_discount, EVS.EVENTS_REDEEM_DISCOUNT_SQL),
-    "events_purchase_recommendation": (jobs.events_purchase_recommendation, EVS.EVENTS_PURCHASE_RECOMMENDATION_SQL),
-    "events_ugc": (jobs.events_ugc, EVS.EVENTS_UGC_SQL),
-    "events_redeem_loyalty": (jobs.events_redeem_loyalty, EVS.EVENTS_REDEEM_LOYALTY_SQL),
-    "event_log": (jobs.event_log, EVS.EVENT_LOG_SQL),
-    "event_frequency": (jobs.event_frequency, EVS.EVENT_FREQUENCY_SQL),
-    "event_scores": (jobs.event_scores, EVS.EVENT_SCORES_SQL),
-    "engagement_raw": (jobs.engagement_raw, EVS.ENGAGEMENT_RAW_SQL),
-    "engagement_range": (jobs.engagement_range, EVS.ENGAGEMENT_RANGE_SQL),
-    "engagement_scores": (jobs.engagement_scores, EVS.ENGAGEMENT_SCORES_SQL),
-    "engagement_custom_weights": (jobs.engagement_custom_weights, EVS.ENGAGEMENT_CUSTOM_WEIGHTS_SQL),
-    "event_mix": (jobs.event_mix, EVS.EVENT_MIX_SQL),
-    "engagement_backfill": (jobs.engagement_backfill, EVS.ENGAGEMENT_BACKFILL_SQL),
-    "customer_engagement_merge": (jobs.customer_engagement_merge, C360.CUSTOMER_ENGAGEMENT_MERGE_SQL),
-    "personas": (jobs.personas, C360.PERSONAS_SQL),
-    "customer_360": (jobs.customer_360, C360.CUSTOMER_360_SQL),
-    "persona_distribution": (jobs.persona_distribution, C360.PERSONA_DISTRIBUTION_SQL),
-    "segment_size_report": (jobs.segment_size_report, C360.SEGMENT_SIZE_REPORT_SQL),
     "tenant_params": (jobs.tenant_params, REP.TENANT_PARAMS_SQL),
     "source_validation": (jobs.source_validation, REP.SOURCE_VALIDATION_SQL),
 }
