@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buyerlens.session import stored
+
 MASKS = ((0, 1, 3, 4, 7, 9, 11), (0, 2, 5, 6, 8, 10, 11))  # positions compared; both leave five of twelve open
 SPAN = 12
-BROADCAST_SEEDS = 500_000  # hashes of benchmark runs, at most 20 MB; more are joined by a shuffle
+BROADCAST_ROWS = 100_000  # sides of a join with more rows are shuffled
 
 
 def _codes(text: Column) -> Column:
@@ -22,11 +24,22 @@ def _codes(text: Column) -> Column:
     return F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: F.xxhash64(word))
 
 
-def _seeds(rows: DataFrame, codes: str, at: str) -> DataFrame:
-    """A row for each run of words and mask, with the hash of the words that the mask picks."""
-    runs = rows.where(F.size(codes) >= SPAN).withColumn(at, F.explode(F.sequence(F.lit(0), F.size(codes) - SPAN)))
-    picked = [F.xxhash64(F.lit(number), *(F.get(codes, F.col(at) + k) for k in mask)) for number, mask in enumerate(MASKS)]
-    return runs.withColumn("seed", F.explode(F.array(*picked)))
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once per row, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _seeds(codes: Column) -> Column:
+    """For each run of words and each mask in turn, the hash of the words that the mask picks."""
+    def of_run(words: Column, at: Column) -> Column:
+        return F.array(*(F.xxhash64(F.lit(number), *(F.get(words, at + k) for k in mask)) for number, mask in enumerate(MASKS)))
+    return _once(codes, lambda words: F.when(F.size(words) >= SPAN, F.flatten(
+        F.transform(F.sequence(F.lit(0), F.size(words) - SPAN), lambda at: of_run(words, at)))))
+
+
+def _placed(rows: DataFrame, codes: Column, at: str, *keep: str) -> DataFrame:
+    return rows.select(*keep, F.posexplode(_seeds(codes)).alias("place", "seed")).select(
+        *keep, "seed", F.floor(F.col("place") / len(MASKS)).cast("int").alias(at))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -39,19 +52,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     shorter item. Null, empty and short texts hold nothing, and an item of fewer than
     twelve words is too short to tell a leak from chance. Other columns are not read.
     """
-    words = docs.select(F.col(id_col).alias("id"), _codes(F.col(text_col)).alias("own"))
-    items = benchmark.select(F.col(item_col).alias("item"), _codes(F.col(item_text_col)).alias("wanted")).distinct()
-    seeds = _seeds(items, "wanted", "there")
-    if seeds.count() <= BROADCAST_SEEDS:
-        hits = _seeds(words, "own", "here").join(F.broadcast(seeds), "seed")
-    else:
-        met = _seeds(words, "own", "here").select("id", "here", "seed").join(seeds, "seed").select(
-            "id", "here", "item", "there", "wanted").distinct()
-        hits = met.join(words, "id")
-    start = F.col("here") - F.col("there")
-    equal = F.size(F.filter(F.sequence(F.greatest(F.lit(0), -start), F.size("wanted") - 1), lambda k: F.get("own", start + k) == F.get("wanted", k)))
-    laid = hits.select("id", "item", F.size("wanted").alias("item_words"), start.alias("position"), equal.alias("matched"))
-    found = laid.where(F.col("matched") >= F.least(F.lit(min_words), F.ceil(F.col("item_words") * min_share)))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    items = stored(benchmark.select(F.col(item_col).alias("item"), _codes(F.col(item_text_col)).alias("wanted")).distinct(), "items")
+    seeds = stored(_placed(items, F.col("wanted"), "there", "item"), "seeds")
+    small = lambda rows: F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    met = _placed(texts, _codes(F.col("text")), "here", "id").join(small(seeds), "seed").select(
+        "id", "item", (F.col("here") - F.col("there")).alias("position")).distinct()
+    hits = stored(met.join(small(items), "item").groupBy("id").agg(F.collect_list(F.struct("item", "position", "wanted")).alias("hits")), "hits")
+
+    def laid(own: Column, hit: Column) -> Column:
+        """The item laid over the document: how many of its words are equal."""
+        at, wanted = hit["position"], hit["wanted"]
+        equal = F.filter(F.sequence(F.lit(0), F.size(wanted) - 1), lambda k: (at + k >= 0) & (F.get(own, at + k) == F.get(wanted, k)))
+        return F.struct(hit["item"].alias("item"), F.size(equal).alias("matched"), F.size(wanted).alias("item_words"), at.alias("position"))
+
+    compared = texts.join(small(hits), "id").select("id", F.explode(_once(
+        F.struct(_codes(F.col("text")).alias("own"), "hits"), lambda row: F.transform(row["hits"], lambda hit: laid(row["own"], hit)))).alias("hit"))
+    found = compared.select("id", "hit.*").where(F.col("matched") >= F.least(F.lit(min_words), F.ceil(F.col("item_words") * min_share)))
     return found.groupBy("id", "item").agg(F.max(F.struct("matched", "item_words", "position")).alias("best")).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), F.col("best.matched").cast("long").alias("matched_words"),
         F.col("best.item_words").cast("long").alias("item_words"), F.col("best.position").cast("long").alias("position"))
