@@ -69,6 +69,15 @@ def class_log_odds(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return x
 
 
+def target_log_odds(weights: np.ndarray, features: np.ndarray, kinds: np.ndarray, batch: int = 8192) -> np.ndarray:
+    """Natural log of the probability of each token's own class, in batches that fit a core's cache."""
+    out = np.empty(len(kinds), np.float32)
+    for begin in range(0, len(kinds), batch):
+        own = kinds[begin : begin + batch]
+        out[begin : begin + batch] = class_log_odds(weights, features[begin : begin + batch])[np.arange(len(own)), own]
+    return out
+
+
 def descend(weights: np.ndarray, seen: np.ndarray, features: np.ndarray, kinds: np.ndarray, rate: float = 0.15, batch: int = 8192) -> None:
     """One AdaGrad pass over the tokens, in place."""
     for begin in range(0, len(kinds), batch):
@@ -134,7 +143,7 @@ def _score(weights: np.ndarray, common: np.ndarray, counts: np.ndarray, shares:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, begin, end, words in _blocks(batches, "text"):
             codes, kinds, first = sequence(words)
-            odds = class_log_odds(weights, contexts(codes, kinds, first))[np.arange(len(codes)), kinds] / np.log(10)
+            odds = target_log_odds(weights, contexts(codes, kinds, first), kinds) / np.log(10)
             at = np.minimum(np.searchsorted(common, codes), len(common) - 1)
             known = common[at] == codes
             sums = [np.concatenate([[0], np.cumsum(x, dtype=np.float64)])[first] for x in (odds - shares[kinds], np.where(known, logs[at], 0), known & (counts[at] > 0))]
