@@ -23,7 +23,8 @@ from ..session import stored
 from ..functions.labels import LEVEL_RANGES
 
 MULT_TYPE = "decimal(2,1)"
-RAW_TYPE = "decimal(28,6)"
+COUNT_TYPE = "decimal(14,1)"  # with a weight and a boost, products still fit 38 digits unrounded
+RAW_TYPE = "decimal(32,14)"
 
 # Recency multiplier by event age in days (first match): <=3, <=14, <=30, <=90, else.
 RECENCY_BANDS = [(3, "1.5"), (14, "1.2"), (30, "1.0"), (90, "0.7")]
@@ -105,7 +106,7 @@ def pair_scores(events: DataFrame, as_of: dt.date | Column, keys: tuple[str, ...
         mult = mult * n
     pairs = (events.groupBy(*keys, "profile_id", "event_name")
              .agg(F.sum(n).alias("event_count"),
-                  F.sum(mult).alias("mult_sum"),
+                  F.sum(mult).cast(COUNT_TYPE).alias("mult_sum"),
                   F.max("weight").alias("weight")))
     return pairs.withColumn("score", F.col("weight") * frequency_boost(F.col("event_count")) * F.col("mult_sum"))
 

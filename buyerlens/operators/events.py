@@ -26,7 +26,7 @@ from ..functions.timefn import utc_date, utc_midnight
 from ..params import SegmentParams
 from ..sources.tables import SourceTables
 
-WEIGHT_TYPE = "decimal(12,4)"
+WEIGHT_TYPE = "decimal(20,12)"
 
 FILTER, CONTEST_COMMENT, PROFILE_COMPLETE, REFERRAL = "filter", "contest_comment", "profile_complete", "referral"
 
@@ -145,6 +145,26 @@ def window_bounds(params: SegmentParams, through: dt.date | None = None):
     return start, end
 
 
+def activity_events(tables: SourceTables, params: SegmentParams, rules: list[EventRule],
+                    start: dt.datetime, end: dt.datetime | None = None) -> DataFrame | None:
+    """Events of the rules that read activity tables, of members and non-members alike; None without such a rule."""
+    by_source: dict[str, list[EventRule]] = {}
+    for rule in rules:
+        if rule.kind == FILTER:
+            by_source.setdefault(rule.source, []).append(rule)
+    branches = [_table_branch(getattr(tables, source), group, params, start, end) for source, group in by_source.items()]
+    branches += [_contest_comment_branch(tables, rule, params, start, end) for rule in rules if rule.kind == CONTEST_COMMENT]
+    return reduce(DataFrame.unionByName, branches) if branches else None
+
+
+def credited(activity: DataFrame, tables: SourceTables, params: SegmentParams) -> DataFrame:
+    """Activity kept from earlier runs, as events of today: its window, weights and members are the current ones."""
+    weights = F.create_map(*[part for rule in RULES for part in (F.lit(rule.name), _weight(params, rule))])
+    return (activity.where(F.col("event_date") >= F.lit(params.window_start()))
+            .join(eligible_profiles(tables.profiles), "profile_id", "inner")
+            .withColumn("weight", F.element_at(weights, F.col("event_name"))))
+
+
 def event_log(tables: SourceTables, params: SegmentParams, rule_names: list[str] | None = None,
               through: dt.date | None = None, start: dt.date | None = None, counted: bool = False) -> DataFrame:
     """All events of the selected rules in the window, every row kept (a UNION ALL).
@@ -161,21 +181,10 @@ def event_log(tables: SourceTables, params: SegmentParams, rule_names: list[str]
     start_ts, end_ts = window_bounds(params, through)
     if start is not None:
         start_ts = utc_midnight(start)
-    activity_branches: list[DataFrame] = []
-    by_source: dict[str, list[EventRule]] = {}
-    for rule in selected:
-        if rule.kind == FILTER:
-            by_source.setdefault(rule.source, []).append(rule)
-    for source, rules in by_source.items():
-        activity_branches.append(_table_branch(getattr(tables, source), rules, params, start_ts, end_ts))
-    for rule in selected:
-        if rule.kind == CONTEST_COMMENT:
-            activity_branches.append(_contest_comment_branch(tables, rule, params, start_ts, end_ts))
-
     columns = EVENT_COLUMNS + (["n"] if counted else [])
     parts: list[DataFrame] = []
-    if activity_branches:
-        activity = reduce(DataFrame.unionByName, activity_branches)
+    activity = activity_events(tables, params, selected, start_ts, end_ts)
+    if activity is not None:
         if counted:
             activity = activity.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
         eligible = eligible_profiles(tables.profiles)

@@ -1,14 +1,16 @@
 """Streaming engagement jobs: keep the event log and the engagement scores current.
 
 The seven activity tables arrive as file streams, one folder per table (files
-are taken in arrival order). Profiles and contest entries are read as they
+are taken in arrival order). Contest entries are read as they
 stand when a run starts. No watermark is set, so an activity row that lands
 days after it happened still counts, and exact copies count each time.
 
-The activity rules run on the streams inside one streaming query (a union of
-the per-table branches, joined with the static eligible profiles and contest
-entries). The two profile-based rules read the profile rows themselves and
-are recomputed as a batch at the start of each run.
+The streams keep activity by member, day and event name, without weights,
+ages or member checks. Readers apply those as they stand on the day of
+reading, so results stay right while the calendar, the tenant's weights and
+the profiles change. Activity that is older than the window on arrival is not
+kept: the date may move forward between runs, not back. The two profile-based
+rules read the profile rows themselves and are computed on reading.
 
 Progress lives in a checkpoint folder under the job's root, so a restart
 after a stop resumes after the last committed micro-batch: rows are neither
@@ -18,27 +20,23 @@ lost nor repeated.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.engagement import RAW_TYPE, pair_scores, scale_scores, score_range
-from ..operators.events import (CONTEST_COMMENT, FILTER, PROFILE_COMPLETE, REFERRAL, RULES, event_log,
-                                event_log_output)
+from ..operators.engagement import engagement_scores
+from ..operators.events import (EVENT_COLUMNS, PROFILE_COMPLETE, REFERRAL, RULES, activity_events, credited,
+                                event_log, event_log_output, window_bounds)
 from ..params import SegmentParams
 from ..sinks.changelog import KeyedChangeLog
-from ..sinks.versions import VersionedFolder
-from ..session import stored
 from ..sources.tables import PHYSICAL_NAMES, SourceTables, declared_table
 
 # Logical names of the tables that arrive as streams.
 ACTIVITY_SOURCES = ("likes", "comments", "shares", "activity", "assets", "posts", "wallet")
-STREAM_RULES = [rule.name for rule in RULES if rule.kind in (FILTER, CONTEST_COMMENT)]
 PROFILE_RULES = [rule.name for rule in RULES if rule.kind in (PROFILE_COMPLETE, REFERRAL)]
 
-EVENT_LOG_SCHEMA = "profile_id bigint, event_date date, event_name string, base_weight double"
-PAIR_KEYS = ["profile_id", "event_name"]
+ACTIVITY_SCHEMA = "profile_id bigint, event_date date, event_name string"
+ACTIVITY_COLUMNS = ["profile_id", "event_date", "event_name"]
 
 
 def activity_streams(spark: SparkSession, landing_root: str, schemas: Mapping[str, T.StructType],
@@ -66,97 +64,61 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
+def _activity(tables: SourceTables, params: SegmentParams) -> DataFrame:
+    return activity_events(tables, params, list(RULES), window_bounds(params)[0]).select(*ACTIVITY_COLUMNS)
+
+
 class EventLogStream:
-    """An append-only event table fed by the activity streams.
+    """An append-only table of activity events.
 
     Layout under ``root``: ``events/`` is the stream's Parquet file sink (its
-    commit log makes every micro-batch land exactly once), ``profile_events/``
-    holds versions of the profile-based events and ``_checkpoint/`` the
-    stream's progress.
+    commit log makes every micro-batch land exactly once) and ``_checkpoint/``
+    the stream's progress.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.events_dir = f"{self.root}/events"
-        self.profile_events = VersionedFolder(spark, f"{self.root}/profile_events")
-        self.checkpoint_dir = f"{self.root}/_checkpoint"
+        self.events_dir = f"{root.rstrip('/')}/events"
+        self.checkpoint_dir = f"{root.rstrip('/')}/_checkpoint"
 
     def start(self, tables: SourceTables, params: SegmentParams, available_now: bool = True) -> StreamingQuery:
-        """Refresh the profile events, then start the activity stream (tables hold the streams)."""
-        profile_events = event_log_output(event_log(tables, params, PROFILE_RULES))
-
-        def write(path: str):
-            profile_events.write.parquet(path)
-            return None
-
-        self.profile_events.commit(write)
-        stream = event_log_output(event_log(tables, params, STREAM_RULES))
-        writer = (stream.writeStream.format("parquet").outputMode("append")
+        """Start the activity stream (tables hold the streams)."""
+        writer = (_activity(tables, params).writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", self.checkpoint_dir))
         return _trigger(writer, available_now).start(self.events_dir)
 
-    def read(self) -> DataFrame:
-        """Every event landed so far plus the current profile events."""
-        landed = self.spark.read.schema(EVENT_LOG_SCHEMA).parquet(self.events_dir)
-        current = self.profile_events.current()
-        if current is None:
-            return landed
-        return landed.unionByName(self.spark.read.schema(EVENT_LOG_SCHEMA).parquet(current[1]))
+    def read(self, tables: SourceTables, params: SegmentParams) -> DataFrame:
+        """The event log of the window that ends at the given date, from what has landed so far."""
+        landed = self.spark.read.schema(ACTIVITY_SCHEMA).parquet(self.events_dir)
+        events = credited(landed, tables, params).select(*EVENT_COLUMNS)
+        return event_log_output(events.unionByName(event_log(tables, params, PROFILE_RULES)))
 
 
 class EngagementStream:
     """Engagement scores maintained from the activity streams.
 
-    The raw score is a sum over (profile, event name) pairs of
-    ``weight x boost(count) x sum(recency multipliers)``, and with a fixed
-    ``as_of`` every part of a pair is additive. The streaming aggregation keeps
-    one state row per pair; each micro-batch emits the pairs it changed
-    (update mode), which replace their rows in a keyed pair table. Scores are
-    then the raw sum per profile scaled between the global minimum and
-    maximum, read from the pair table: two scalars and a projection. The
-    pair table is a keyed change log, so a trigger writes only changed pairs.
+    The streaming aggregation counts events per member, day and event name,
+    partly before the shuffle, so a very active member costs few rows. Each
+    micro-batch emits the counts it changed (update mode) into a keyed change
+    log, and a trigger writes only those.
     """
 
     def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.pairs = KeyedChangeLog(spark, f"{self.root}/pairs", PAIR_KEYS, compact_every)
-        self.profile_pairs = VersionedFolder(spark, f"{self.root}/profile_pairs")
-        self.checkpoint_dir = f"{self.root}/_checkpoint"
+        self.counts = KeyedChangeLog(spark, f"{root.rstrip('/')}/counts", ACTIVITY_COLUMNS, compact_every)
+        self.checkpoint_dir = f"{root.rstrip('/')}/_checkpoint"
 
     def start(self, tables: SourceTables, params: SegmentParams, available_now: bool = True) -> StreamingQuery:
-        as_of = params.effective_as_of()
-        profile_pairs = pair_scores(event_log(tables, params, PROFILE_RULES), as_of)
-
-        def write(path: str):
-            profile_pairs.write.parquet(path)
-            return None
-
-        self.profile_pairs.commit(write)
-        pairs = pair_scores(event_log(tables, params, STREAM_RULES), as_of)
-        table = self.pairs
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            table.append(batch)
-
-        writer = (pairs.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint_dir)
-                  .foreachBatch(apply))
+        """Start counting the activity streams (tables hold the streams)."""
+        counts = _activity(tables, params).groupBy(*ACTIVITY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+        writer = (counts.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint_dir)
+                  .foreachBatch(lambda batch, batch_id: self.counts.append(batch)))
         return _trigger(writer, available_now).start()
 
-    def all_pairs(self) -> DataFrame | None:
-        parts = [df for df in (self.pairs.read(), self._profile_pairs()) if df is not None]
-        return reduce(DataFrame.unionByName, parts) if parts else None
-
-    def _profile_pairs(self) -> DataFrame | None:
-        current = self.profile_pairs.current()
-        return None if current is None else self.spark.read.parquet(current[1])
-
-    def scores(self) -> DataFrame:
-        """Current ces_score and engagement_level of every scored profile."""
-        pairs = self.all_pairs()
-        if pairs is None:
-            return self.spark.createDataFrame([], "profile_id bigint, ces_score bigint, engagement_level string")
-        raw = stored(pairs.groupBy("profile_id").agg(F.sum("score").cast(RAW_TYPE).alias("raw_score")), "raw-scores")
-        lo, hi = score_range(raw)
-        return scale_scores(raw, lo, hi)
+    def scores(self, tables: SourceTables, params: SegmentParams) -> DataFrame:
+        """ces_score and engagement_level of every scored profile at the given date."""
+        events = event_log(tables, params, PROFILE_RULES, counted=True)
+        counts = self.counts.read()
+        if counts is not None:
+            events = events.unionByName(credited(counts, tables, params).select(*EVENT_COLUMNS, "n"))
+        return engagement_scores(events, params.effective_as_of())

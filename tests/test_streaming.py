@@ -64,9 +64,9 @@ def test_order_streams_survive_a_restart(spark):
 STREAMED = [PHYSICAL_NAMES[n] for n in ("likes", "comments", "shares", "activity", "assets", "posts", "wallet")]
 
 
-def test_event_streams_equal_batch_results(spark, data_dir):
+def test_event_streams_follow_the_calendar(spark, data_dir):
+    """Started in November and restarted at the end of December with new weights, both equal that day's batch results."""
     folder = f"{data_dir}/odd"
-    params = sample_params()
     tables = load_tables(spark, folder)
     raw = {name: read_table(spark, folder, name) for name in PHYSICAL_NAMES.values()}
     schemas = {name: frame.schema for name, frame in raw.items()}
@@ -76,7 +76,7 @@ def test_event_streams_equal_batch_results(spark, data_dir):
     landing = f"{root}/landing"
     log_job, score_job = EventLogStream(spark, f"{root}/log"), EngagementStream(spark, f"{root}/scores")
 
-    def run():
+    def run(params):
         streams = with_streams(tables, activity_streams(spark, landing, schemas, max_files_per_trigger=2))
         log_job.start(streams, params).awaitTermination()
         score_job.start(streams, params).awaitTermination()
@@ -85,10 +85,12 @@ def test_event_streams_equal_batch_results(spark, data_dir):
     early = F.col("ingested_at") < F.lit(split_ts)
     for name in STREAMED:
         raw[name].where(early).write.mode("append").parquet(f"{landing}/{name}")
-    run()
+    run(sample_params(as_of=dt.date(2026, 11, 15)))
     for name in STREAMED:
         raw[name].where(~early | early.isNull()).write.mode("append").parquet(f"{landing}/{name}")
-    run()
+    params = sample_params(as_of=dt.date(2026, 12, 31), weight_overrides={"like": 3})
+    run(params)
 
-    assert rows(log_job.read()) == rows(event_log_output(event_log(tables, params)))
-    assert rows(score_job.scores()) == rows(engagement_scores(event_log(tables, params), params.effective_as_of()))
+    assert rows(log_job.read(tables, params)) == rows(event_log_output(event_log(tables, params)))
+    assert (rows(score_job.scores(tables, params))
+            == rows(engagement_scores(event_log(tables, params), params.effective_as_of())))
