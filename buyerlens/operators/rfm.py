@@ -77,13 +77,19 @@ def with_tiers(buyers: DataFrame, cuts: RfmCuts) -> DataFrame:
     })
 
 
+def with_audience(buyers: DataFrame, params: SegmentParams) -> DataFrame:
+    """Audience type and purchase tier, which need no population cuts."""
+    return buyers.withColumns({
+        "audience_type": L.audience_type("lifespan", "frequency", "recency_days", "last_purchase_date",
+                                         params.expected_cycle_days),
+        "purchase_tier": L.purchase_tier("frequency", params.vip_purchase_min),
+    })
+
+
 def with_segments(buyers: DataFrame, params: SegmentParams) -> DataFrame:
-    """Audience type, macro segment, purchase tier and segment name."""
-    return (buyers
-            .withColumn("audience_type", L.audience_type("lifespan", "frequency", "recency_days",
-                                                         "last_purchase_date", params.expected_cycle_days))
+    """Audience type, purchase tier, macro segment and segment name."""
+    return (with_audience(buyers, params)
             .withColumn("macro_segment", L.macro_segment("m_tier", "r_tier", "frequency", params.vip_purchase_min))
-            .withColumn("purchase_tier", L.purchase_tier("frequency", params.vip_purchase_min))
             .withColumn("name_of_segment", L.segment_name("macro_segment", "audience_type", "purchase_tier")))
 
 

@@ -18,11 +18,12 @@ from ..operators import events as EV
 from ..operators import rfm as R
 from ..operators.persona import merge_engagement
 from ..operators.quantiles import approx_quantiles
+from ..operators.value import with_value
 from ..operators.rollup import ROLLUP_COLUMNS, RFM_COLUMNS, analysis_time_frame, order_groups
 from ..params import SegmentParams, params_from_settings, sample_params
-from ..sources.orders import cap_orders, clean_orders, extract_orders, typed_orders_output
+from ..sources.orders import cap_orders, clean_orders, current_orders, extract_orders, typed_orders_output
 from ..sources.tables import SourceTables, load_raw_frames, require_valid, load_tables, validation_report
-from . import reports
+from . import insights, reports
 from .customer_360 import buyer_facts, customer_360 as build_customer_360, engagement_side, order_side
 
 CUSTOM_WEIGHTS = {"like": 3, "ugc": 2.5, "share": 0}
@@ -31,9 +32,8 @@ BACKFILL_DATES = [dt.date(2026, 7, 31), dt.date(2026, 8, 31), dt.date(2026, 9, 3
                   dt.date(2026, 10, 31), dt.date(2026, 11, 30), dt.date(2026, 12, 31)]
 
 
-def _tables(spark: SparkSession, sf_dir: str, settings: bool = False) -> SourceTables:
-    """The tenant tables; the settings table only for the jobs that resolve parameters from it."""
-    return load_tables(spark, sf_dir, with_settings=settings)
+def _tables(spark: SparkSession, sf_dir: str) -> SourceTables:
+    return load_tables(spark, sf_dir)
 
 
 # ---- order side -------------------------------------------------------------
@@ -53,6 +53,12 @@ def orders_capped(spark: SparkSession, sf_dir: str) -> DataFrame:
     return typed_orders_output(clean_orders(cap_orders(_tables(spark, sf_dir).orders, 1000)))
 
 
+def orders_current(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The latest version of every order."""
+    return (current_orders(_tables(spark, sf_dir).orders)
+            .withColumn("current_total_price", F.col("current_total_price").cast("double")))
+
+
 def analysis_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest valid order time over all orders."""
     return analysis_time_frame(clean_orders(_tables(spark, sf_dir).orders))
@@ -85,6 +91,12 @@ def rfm_integer_cuts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return R.integer_cuts_frame(spark, _order_side(spark, sf_dir).cuts)
 
 
+def _buyers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-buyer facts with audience, purchase tier and value: everything that needs no population cuts."""
+    params = sample_params()
+    return with_value(R.with_audience(buyer_facts(_tables(spark, sf_dir), params)[0], params), params)
+
+
 def _override_params() -> SegmentParams:
     return sample_params(revenue_high_override=OVERRIDE_HIGH, revenue_low_override=OVERRIDE_LOW)
 
@@ -115,7 +127,7 @@ def rfm_tiers_override(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def audience_types(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _order_side(spark, sf_dir).buyers.select("profile_id", "audience_type")
+    return _buyers(spark, sf_dir).select("profile_id", "audience_type")
 
 
 def macro_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,7 +135,7 @@ def macro_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def purchase_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _order_side(spark, sf_dir).buyers.select("profile_id", "purchase_tier")
+    return _buyers(spark, sf_dir).select("profile_id", "purchase_tier")
 
 
 def segment_names(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -131,7 +143,7 @@ def segment_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def customer_cltv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _order_side(spark, sf_dir).buyers.select("profile_id", "historical_cltv", "aov", "predicted_cltv")
+    return _buyers(spark, sf_dir).select("profile_id", "historical_cltv", "aov", "predicted_cltv")
 
 
 def tier_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -237,6 +249,22 @@ def engagement_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.engagement_backfill(_tables(spark, sf_dir), sample_params(), BACKFILL_DATES)
 
 
+def engagement_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score changes between the month ends of the back-fill; falling scores are flagged."""
+    return insights.engagement_trend(_tables(spark, sf_dir), sample_params(), BACKFILL_DATES)
+
+
+def purchase_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last engagement event before each order, up to 90 days back."""
+    return insights.purchase_attribution(_tables(spark, sf_dir), sample_params())
+
+
+def cltv_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Value predicted at the end of 2023 beside the revenue of the three years after."""
+    start, end = (dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc) for year in (2024, 2027))
+    return insights.cltv_backtest(_tables(spark, sf_dir), sample_params(), start, end)
+
+
 # ---- whole customer view ------------------------------------------------------
 
 def customer_engagement_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -264,14 +292,14 @@ def segment_size_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def settings_what_if(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lifecycle segment and persona split under every stored settings version."""
-    return reports.settings_what_if(_tables(spark, sf_dir, settings=True), as_of=sample_params().as_of)
+    return reports.settings_what_if(_tables(spark, sf_dir), as_of=sample_params().as_of)
 
 
 # ---- parameters and validation ---------------------------------------------
 
 def tenant_params(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current settings with the resolved weight of all 18 keys."""
-    return reports.tenant_params(_tables(spark, sf_dir, settings=True).settings)
+    return reports.tenant_params(_tables(spark, sf_dir).settings)
 
 
 def source_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -283,4 +311,4 @@ def source_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def current_params(spark: SparkSession, sf_dir: str) -> SegmentParams:
     """Parameters of the latest settings version, with the pinned engagement clock."""
-    return params_from_settings(_tables(spark, sf_dir, settings=True).settings, as_of=sample_params().as_of)
+    return params_from_settings(_tables(spark, sf_dir).settings, as_of=sample_params().as_of)

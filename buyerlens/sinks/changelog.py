@@ -33,18 +33,14 @@ class KeyedChangeLog:
     def append(self, changed: DataFrame) -> None:
         """Commit the changed rows (one per key) as a new delta; compact when enough have gathered."""
         self.deltas.commit(lambda path: changed.write.parquet(path))
-        base = self._base_entry()
+        base = self.base.latest()
         pending = self.deltas.entries(after=base[2] if base else 0)
         if len(pending) >= self.compact_every:
             self.compact()
 
-    def _base_entry(self):
-        entries = self.base.entries()
-        return entries[-1] if entries else None
-
     def read(self) -> DataFrame | None:
         """The current table: per key, the newest delta row, else the base row."""
-        base = self._base_entry()
+        base = self.base.latest()
         upto = base[2] if base else 0
         parts = [self.spark.read.parquet(path).withColumn(_SEQ, F.lit(seq))
                  for seq, path, _ in self.deltas.entries(after=upto)]
@@ -61,9 +57,9 @@ class KeyedChangeLog:
 
     def compact(self) -> None:
         """Write the merged table as a new base that includes every delta committed so far."""
-        entries = self.deltas.entries()
-        if not entries:
+        newest = self.deltas.latest()
+        if newest is None:
             return
-        upto = entries[-1][0]
+        upto = newest[0]
         merged = self.read()
         self.base.commit(lambda path: merged.write.parquet(path), mark=upto)

@@ -24,6 +24,8 @@ _OPTIONS = {
     "emptyValue": '""',
     "timeZone": "UTC",
     "timestampFormat": TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

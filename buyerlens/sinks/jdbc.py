@@ -76,6 +76,15 @@ def replace_statements(target: str, stage: str, columns: list[str], key: str) ->
     ]
 
 
+def _drop_stage(conn: Connection, stage: str) -> None:
+    """Remove the staging table after a failure; it may not exist yet."""
+    try:
+        conn.execute(f"DROP TABLE {stage}")
+        conn.commit()
+    except Exception:
+        conn.rollback()
+
+
 def jdbc_replace(batch: DataFrame, target: str, connect: Callable[[], Connection],
                  stage_writer: Callable[[DataFrame, str], None], key: str = "profile_id",
                  stage_prefix: str = "segment_stage") -> str:
@@ -87,7 +96,13 @@ def jdbc_replace(batch: DataFrame, target: str, connect: Callable[[], Connection
     """
     rows = to_stored_columns(batch)
     stage = f"{stage_prefix}_{uuid.uuid4().hex[:16]}"
-    stage_writer(rows, stage)
+    try:
+        stage_writer(rows, stage)
+    except Exception:
+        conn = connect()
+        _drop_stage(conn, stage)
+        conn.close()
+        raise
     conn = connect()
     try:
         for sql in replace_statements(target, stage, rows.columns, key):
@@ -95,11 +110,7 @@ def jdbc_replace(batch: DataFrame, target: str, connect: Callable[[], Connection
         conn.commit()
     except Exception:
         conn.rollback()
-        try:
-            conn.execute(f"DROP TABLE {stage}")
-            conn.commit()
-        except Exception:
-            conn.rollback()
+        _drop_stage(conn, stage)
         raise
     finally:
         conn.close()

@@ -49,14 +49,19 @@ class SegmentStore:
         return self.spark.read.parquet(path)
 
     def replace_rows(self, batch: DataFrame) -> str:
-        """Keyed replace of ``batch`` into a new snapshot, marked current once complete."""
-        merged = keyed_replace(self.read(), batch, self.keys)
+        """Keyed replace of ``batch`` into a new snapshot, marked current once complete.
+
+        Raises ``VersionConflict`` if another writer replaced the snapshot meanwhile.
+        """
+        current = self.versions.current()
+        seq, target = (0, None) if current is None else (current[0], self.read_version(current[1]))
+        merged = keyed_replace(target, batch, self.keys)
 
         def write(path: str):
             merged.write.parquet(path)
             return None
 
-        return self.versions.commit(write)
+        return self.versions.commit(write, after=seq)
 
     def overwrite(self, rows: DataFrame) -> str:
         """A new snapshot holding exactly ``rows`` (for seeding or rebuilding a store)."""

@@ -3,10 +3,11 @@
 Layout under a root folder::
 
     root/v-000001-<id>/   one complete version (Parquet, CSV, ...)
-    root/_log/            Parquet commit log, one row per committed version
+    root/_log/<sequence>/ Parquet commit log, one row per committed version
 
 A writer first writes a new version folder, then appends one row to the
-commit log. Both writes are ordinary Spark jobs, so each lands whole or not
+commit log. The log holds one folder per sequence number, so of two writers
+that started from the same version the later one fails. Both writes are ordinary Spark jobs, so each lands whole or not
 at all, on any Hadoop-compatible file system. Readers take the version with
 the highest sequence in the log; a version folder that never reached the log
 (a stopped run) is ignored. The folder being read is never overwritten, and
@@ -26,6 +27,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 LOG_SCHEMA = "seq bigint, path string, committed_at timestamp, mark bigint"
 
 
+class VersionConflict(RuntimeError):
+    """Another writer committed a version since this one read the folder; read again and redo the write."""
+
+
 class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -34,17 +39,22 @@ class VersionedFolder:
 
     def log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
+            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self.log_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
+    def latest(self) -> tuple[int, str, int | None] | None:
+        """(sequence, path, mark) of the latest committed version, or None."""
+        log = self.log()
+        row = None if log is None else log.orderBy(F.col("seq").desc()).select("seq", "path", "mark").first()
+        return None if row is None else tuple(row)
+
     def current(self) -> tuple[int, str] | None:
         """(sequence, path) of the latest committed version, or None."""
-        log = self.log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("seq").desc()).select("seq", "path").first()
-        return None if row is None else (row["seq"], row["path"])
+        latest = self.latest()
+        return None if latest is None else latest[:2]
 
     def history(self) -> list[tuple[int, str]]:
         """(sequence, path) of every committed version, oldest first (the log is one row per commit)."""
@@ -58,13 +68,24 @@ class VersionedFolder:
         rows = log.where(F.col("seq") > after).select("seq", "path", "mark").orderBy("seq").collect()
         return [(r["seq"], r["path"], r["mark"]) for r in rows]
 
-    def commit(self, write: Callable[[str], object], mark: int | None = None) -> str:
-        """Write a new version with ``write(path)`` and then record it (with ``mark``) as current."""
-        latest = self.current()
-        seq = 1 if latest is None else latest[0] + 1
+    def commit(self, write: Callable[[str], object], mark: int | None = None, after: int | None = None) -> str:
+        """Write a new version with ``write(path)`` and then record it (with ``mark``) as current.
+
+        ``after`` is the sequence of the version that the new one was made from
+        (0 for none). Raises ``VersionConflict`` if it is no longer the latest.
+        """
+        if after is None:
+            latest = self.latest()
+            after = 0 if latest is None else latest[0]
+        seq = after + 1
         path = f"{self.root}/v-{seq:06d}-{uuid.uuid4().hex[:12]}"
         write(path)
         entry = self.spark.createDataFrame(
             [(seq, path, dt.datetime.now(dt.timezone.utc), mark)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        try:
+            entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{seq:09d}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_ALREADY_EXISTS":
+                raise
+            raise VersionConflict(f"version {seq} of {self.root} was committed by another writer") from error
         return path

@@ -37,6 +37,22 @@ def clean_orders(orders: DataFrame, price_type: str = DEFAULT_PRICE_TYPE) -> Dat
     )
 
 
+def current_orders(orders: DataFrame) -> DataFrame:
+    """One row per order number: its latest version, whole, with time and price parsed.
+
+    Edits, refunds and repeated exports of an order are thus counted once. Each
+    partition keeps one version per order before the shuffle.
+    """
+    version = ["id", "profile_id", "processed_at", "current_total_price", "currency", "financial_status", "updated_at"]
+    latest = (orders.groupBy("order_number").agg(F.max_by(F.struct(*version), "updated_at").alias("version"))
+              .select("order_number", "version.*"))
+    types = orders.schema
+    return latest.withColumns({
+        "processed_at": parse_order_time("processed_at", types["processed_at"].dataType),
+        "current_total_price": parse_price("current_total_price", types["current_total_price"].dataType),
+    })
+
+
 def cap_orders(orders: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` orders by id (nulls last), then version time, then load time.
 

@@ -9,8 +9,8 @@ columns the segmentation reads, so the Parquet scans only read those.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -55,9 +55,9 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
     "wallet_transaction": {"profile_id": ID, "created_at": TIME, "state": LABEL},
 }
 
-# Columns kept for streaming and capped reads, when present.
+# Columns kept for jobs on order versions, when present.
 OPTIONAL_COLUMNS: dict[str, tuple[str, ...]] = {
-    "shop_order": ("updated_at", "ingested_at"),
+    "shop_order": ("order_number", "currency", "financial_status", "updated_at", "ingested_at"),
 }
 
 _INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
@@ -139,64 +139,69 @@ def declared_table(frame: DataFrame, physical_name: str) -> DataFrame:
     return _declared(frame, physical_name)
 
 
-@dataclass(frozen=True)
 class SourceTables:
-    """The tenant tables, projected to the columns the segmentation reads."""
+    """The tenant tables by logical name, each projected to the columns the segmentation reads.
 
-    orders: DataFrame
-    profiles: DataFrame
-    likes: DataFrame
-    comments: DataFrame
-    shares: DataFrame
-    contest_entries: DataFrame
-    activity: DataFrame
-    assets: DataFrame
-    posts: DataFrame
-    wallet: DataFrame
-    settings: DataFrame | None = None
+    A table is opened and checked when it is first used, so a job touches only
+    the tables it needs. ``settings`` is None where there is none.
+    """
 
-    def with_(self, **changes) -> "SourceTables":
-        return replace(self, **changes)
+    def __init__(self, spark: SparkSession, openers: Mapping[str, Callable[[], DataFrame | None]]):
+        self.spark = spark
+        self._openers = dict(openers)
+        self._opened: dict[str, DataFrame | None] = {}
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.orders.sparkSession
+    def __getattr__(self, name: str) -> DataFrame | None:
+        if name not in PHYSICAL_NAMES:
+            raise AttributeError(name)
+        if name not in self._opened:
+            self._opened[name] = self._openers[name]()
+        return self._opened[name]
 
+    def with_(self, **frames: DataFrame) -> "SourceTables":
+        """The same tables with some replaced."""
+        return SourceTables(self.spark, {**self._openers, **{name: partial(_same, df) for name, df in frames.items()}})
 
-def read_table(spark: SparkSession, path: str, physical_name: str, fmt: str = "parquet") -> DataFrame:
+
+def _same(frame: DataFrame | None) -> DataFrame | None:
+    return frame
+
+
+def read_table(spark: SparkSession, path: str, physical_name: str, fmt: str = "parquet",
+               options: Mapping[str, str] | None = None) -> DataFrame:
     """Read one table ``{path}/{name}.{fmt}``; a failed read is an error, never an empty result."""
     location = f"{path.rstrip('/')}/{physical_name}.{fmt}"
     try:
-        return spark.read.format(fmt).load(location)
+        return spark.read.format(fmt).options(**(options or {})).load(location)
     except Exception as exc:
         raise IOError(f"cannot read table {physical_name} at {location}: {exc}") from exc
 
 
-def tables_from_frames(frames: Mapping[str, DataFrame], names: Mapping[str, str] | None = None) -> SourceTables:
-    """Validate raw frames (keyed by physical name) and project them to the declared columns."""
+def _tables(spark: SparkSession, names: Mapping[str, str] | None, read: Callable[[str], DataFrame | None]) -> SourceTables:
+    def open_table(logical: str, physical: str) -> DataFrame | None:
+        frame = read(physical)
+        return frame if logical == "settings" else declared_table(frame, PHYSICAL_NAMES[logical])
+
     names = {**PHYSICAL_NAMES, **(names or {})}
-    by_physical = {names[logical]: frames.get(names[logical]) for logical in PHYSICAL_NAMES}
-    require_valid({PHYSICAL_NAMES[l]: by_physical[names[l]] for l in PHYSICAL_NAMES if l != "settings"})
-    kwargs = {}
-    for f in fields(SourceTables):
-        frame = by_physical[names[f.name]]
-        if f.name == "settings":
-            kwargs[f.name] = frame
-        else:
-            kwargs[f.name] = _declared(frame, PHYSICAL_NAMES[f.name])
-    return SourceTables(**kwargs)
+    return SourceTables(spark, {logical: partial(open_table, logical, physical) for logical, physical in names.items()})
+
+
+def tables_from_frames(frames: Mapping[str, DataFrame], names: Mapping[str, str] | None = None) -> SourceTables:
+    """Validate raw frames (keyed by physical name), all at once, and project them to the declared columns."""
+    physical = {**PHYSICAL_NAMES, **(names or {})}
+    require_valid({PHYSICAL_NAMES[l]: frames.get(physical[l]) for l in PHYSICAL_NAMES if l != "settings"})
+    return _tables(next(iter(frames.values())).sparkSession, names, frames.get)
 
 
 def load_tables(spark: SparkSession, path: str, names: Mapping[str, str] | None = None, fmt: str = "parquet",
-                with_settings: bool = True) -> SourceTables:
-    """Read, validate and project all tenant tables stored under one folder."""
-    names = {**PHYSICAL_NAMES, **(names or {})}
-    frames = {}
-    for logical, physical in names.items():
-        if logical == "settings" and not with_settings:
-            continue
-        frames[physical] = read_table(spark, path, physical, fmt)
-    return tables_from_frames(frames, names)
+                options: Mapping[str, str] | None = None) -> SourceTables:
+    """The tenant tables stored under one folder; ``options`` go to Spark's reader."""
+    return _tables(spark, names, lambda physical: read_table(spark, path, physical, fmt, options))
+
+
+def catalog_tables(spark: SparkSession, schema: str, names: Mapping[str, str] | None = None) -> SourceTables:
+    """The tenant tables registered in a catalog schema, such as ``warehouse.tenant_42``."""
+    return _tables(spark, names, lambda physical: spark.table(f"{schema}.{physical}"))
 
 
 def load_raw_frames(spark: SparkSession, path: str, names: Mapping[str, str] | None = None,

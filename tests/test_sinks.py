@@ -10,7 +10,7 @@ from buyerlens.sinks.csv import CsvExport
 from buyerlens.sinks.jdbc import jdbc_replace, replace_statements
 from buyerlens.sinks.publish import publish
 from buyerlens.sinks.store import SegmentStore, keyed_replace, to_stored_columns
-from buyerlens.sinks.versions import VersionedFolder
+from buyerlens.sinks.versions import VersionConflict, VersionedFolder
 
 from .compare import norm_rows, spark_rows
 
@@ -164,3 +164,34 @@ def test_keyed_change_log_takes_the_newest_row_per_key(spark, folder):
     assert len(log.base.entries()) == 1 and log.base.entries()[0][2] == 3
     log.append(spark.createDataFrame(batches[-1], schema))  # a replayed batch reads the same
     assert rows(log.read()) == norm_rows(expected.values())
+
+
+def test_the_later_of_two_writers_fails(spark):
+    store = SegmentStore(spark, tempfile.mkdtemp(prefix="run-") + "/store")
+    store.overwrite(spark.createDataFrame([(1, "a")], "profile_id bigint, v string"))
+    slow, quick = (spark.createDataFrame([(key, "b")], "profile_id bigint, v string") for key in (2, 3))
+
+    def overtaken(path):
+        store.replace_rows(quick)
+        slow.write.parquet(path)
+
+    with pytest.raises(VersionConflict):
+        store.versions.commit(overtaken, after=1)
+    assert sorted(map(tuple, store.read().collect())) == [(1, "a"), (3, "b")]
+
+
+def test_csv_keeps_padding(spark):
+    export = CsvExport(spark, tempfile.mkdtemp(prefix="run-") + "/csv")
+    export.write(spark.createDataFrame([("  padded  ",)], "v string"))
+    assert export.read("v string").first()[0] == "  padded  "
+
+
+def test_a_failed_staging_write_leaves_no_staging_table(spark):
+    conn = FakeConnection()
+
+    def fail(rows, table):
+        raise IOError("the write stopped half-way")
+
+    with pytest.raises(IOError):
+        jdbc_replace(spark.createDataFrame([(1,)], "profile_id bigint"), "segments", lambda: conn, fail)
+    assert [s for s in conn.committed if s.startswith("DROP TABLE segment_stage_")] and conn.log == ["closed"]
