@@ -265,6 +265,11 @@ def cltv_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return insights.cltv_backtest(_tables(spark, sf_dir), sample_params(), start, end)
 
 
+def segment_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Since when each buyer has been VIP, Loyal or At Risk, by month-end refreshes."""
+    return insights.segment_history(_tables(spark, sf_dir), sample_params())
+
+
 # ---- whole customer view ------------------------------------------------------
 
 def customer_engagement_merge(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,11 +21,12 @@ def extract_orders(orders: DataFrame) -> DataFrame:
     return orders.select(*ORDER_COLUMNS)
 
 
-def clean_orders(orders: DataFrame, price_type: str = DEFAULT_PRICE_TYPE) -> DataFrame:
+def clean_orders(orders: DataFrame, price_type: str = DEFAULT_PRICE_TYPE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed order rows: time as a UTC timestamp, price as an exact decimal.
 
     Nothing is removed, merged or de-duplicated; unusable times become null
-    and unusable prices 0. The price stays a decimal so sums are exact.
+    and unusable prices 0. The price stays a decimal so sums are exact. Columns
+    named in ``keep`` follow unchanged.
     """
     extract_orders(orders)
     schema = orders.schema
@@ -34,6 +35,7 @@ def clean_orders(orders: DataFrame, price_type: str = DEFAULT_PRICE_TYPE) -> Dat
         F.col("profile_id").cast("bigint").alias("profile_id"),
         parse_order_time("processed_at", schema["processed_at"].dataType).alias("processed_at"),
         parse_price("current_total_price", schema["current_total_price"].dataType, price_type).alias("current_total_price"),
+        *keep,
     )
 
 
