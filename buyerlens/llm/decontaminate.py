@@ -16,7 +16,7 @@ from buyerlens.session import stored
 
 MASKS = ((0, 1, 3, 4, 7, 9, 11), (0, 2, 5, 6, 8, 10, 11))  # positions compared; both leave five of twelve open
 SPAN = 12
-BROADCAST_ROWS = 100_000  # sides of a join with more rows are shuffled
+BROADCAST_NUMBERS = 1_000_000  # a side of a join that holds more 64-bit numbers, 8 MB, is shuffled
 
 
 def _codes(text: Column) -> Column:
@@ -42,6 +42,11 @@ def _placed(rows: DataFrame, codes: Column, at: str, *keep: str) -> DataFrame:
         *keep, "seed", F.floor(F.col("place") / len(MASKS)).cast("int").alias(at))
 
 
+def _small(rows: DataFrame, numbers: Column) -> DataFrame:
+    """Marked for broadcast if the measured sum of ``numbers``, those that each row holds, is within the bound."""
+    return F.broadcast(rows) if (rows.agg(F.sum(numbers)).first()[0] or 0) <= BROADCAST_NUMBERS else rows
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text", min_words: int = 12, min_share: float = 0.8) -> DataFrame:
     """One row for each document and benchmark item of which the document holds a passage.
@@ -55,10 +60,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = stored(benchmark.select(F.col(item_col).alias("item"), _codes(F.col(item_text_col)).alias("wanted")).distinct(), "items")
     seeds = stored(_placed(items, F.col("wanted"), "there", "item"), "seeds")
-    small = lambda rows: F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-    met = _placed(texts, _codes(F.col("text")), "here", "id").join(small(seeds), "seed").select(
+    met = _placed(texts, _codes(F.col("text")), "here", "id").join(_small(seeds, F.lit(3)), "seed").select(
         "id", "item", (F.col("here") - F.col("there")).alias("position")).distinct()
-    hits = stored(met.join(small(items), "item").groupBy("id").agg(F.collect_list(F.struct("item", "position", "wanted")).alias("hits")), "hits")
+    hits = stored(met.join(_small(items, F.size("wanted") + 1), "item").groupBy("id").agg(F.collect_list(F.struct("item", "position", "wanted")).alias("hits")), "hits")
 
     def laid(own: Column, hit: Column) -> Column:
         """The item laid over the document: how many of its words are equal."""
@@ -66,7 +70,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         equal = F.filter(F.sequence(F.lit(0), F.size(wanted) - 1), lambda k: (at + k >= 0) & (F.get(own, at + k) == F.get(wanted, k)))
         return F.struct(hit["item"].alias("item"), F.size(equal).alias("matched"), F.size(wanted).alias("item_words"), at.alias("position"))
 
-    compared = texts.join(small(hits), "id").select("id", F.explode(_once(
+    compared = texts.join(_small(hits, F.aggregate("hits", F.lit(1), lambda n, hit: n + F.size(hit["wanted"]) + 2)), "id").select("id", F.explode(_once(
         F.struct(_codes(F.col("text")).alias("own"), "hits"), lambda row: F.transform(row["hits"], lambda hit: laid(row["own"], hit)))).alias("hit"))
     found = compared.select("id", "hit.*").where(F.col("matched") >= F.least(F.lit(min_words), F.ceil(F.col("item_words") * min_share)))
     return found.groupBy("id", "item").agg(F.max(F.struct("matched", "item_words", "position")).alias("best")).select(
