@@ -59,11 +59,12 @@ def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> Iterator[np.nda
 def least_shared(size: int, percent: int) -> int:
     """How many of a set's compared elements a partner shares at least.
 
-    For a set compared whole this is exact. Otherwise the elements with the
-    smallest codes are a random draw, and a partner shares fewer than this with a
+    For a set too small to have a partner of over SAMPLE elements this is exact.
+    Otherwise one side may be compared by the elements with its smallest codes only.
+    They are a random draw, and the other side holds fewer than this of them with a
     probability under 1e-12 (Chernoff bound).
     """
-    if size <= SAMPLE:
+    if 100 * size < percent * (SAMPLE + 1):
         return -(-percent * size // 100)
     p, least = percent / 100, 1
     for t in range(1, SAMPLE):
@@ -222,7 +223,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = stored(summary.where("size > 0 and id is not null").groupBy("digest").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("sample").alias("sample")), "classes")
 
-    bound = F.when(F.col("size") > SAMPLE, least_shared(SAMPLE + 1, percent)).otherwise(F.ceil(F.col("size") * percent / 100))
+    bound = F.when(100 * F.col("size") >= percent * (SAMPLE + 1), least_shared(SAMPLE + 1, percent)).otherwise(F.ceil(F.col("size") * percent / 100))
     elements = classes.select("id", bound.alias("least"), F.explode("sample").alias("element"))
     repeated = elements.groupBy("element").agg(F.count("*").alias("lists")).where("lists > 1")
     # Of h elements found elsewhere, a partner misses at most h - least. So it has one of the h - least + 1
