@@ -1,10 +1,11 @@
 """Training documents that hold passages of a benchmark, word substitutions tolerated.
 
-Fixed masks pick some of each run of twelve words and skip the others. The picked
-words are hashed in benchmark items and documents alike, and equal hashes are joined:
-a passage in which a skipped word was replaced still meets its item. Around each hit
-the two texts are then laid side by side and their equal words counted. All of this
-is DataFrame expressions, evaluated inside the JVM.
+Fixed masks pick some words of a short run and skip the others. The picked words are
+hashed in benchmark items and documents alike, and equal hashes are joined: a passage
+in which a skipped word was replaced still meets its item. The shorter the item, the
+fewer words a mask picks, so that some mask fits between the replaced ones. Around
+each hit the two texts are then laid side by side and their equal words counted. All
+of this is DataFrame expressions, evaluated inside the JVM.
 """
 
 from __future__ import annotations
@@ -14,14 +15,18 @@ from pyspark.sql import functions as F
 
 from buyerlens.session import stored
 
-MASKS = ((0, 1, 3, 4, 7, 9, 11), (0, 2, 5, 6, 8, 10, 11))  # positions compared; both leave five of twelve open
-SPAN = 12
+ANY = 1 << 30
+MASKS = (  # positions compared, and the fewest and most words of the items that the mask serves
+    ((0,), 1, 1), ((0, 1), 2, 2), ((0, 1, 2), 3, 3),
+    ((0, 1, 2, 3), 4, 11), ((0, 2, 3, 4), 4, 11), ((0, 1, 2, 4), 4, 11), ((0, 1, 3, 4), 4, 17), ((0, 1, 5, 7), 12, 17),
+    ((0, 1, 2, 3, 5, 6), 18, ANY), ((0, 1, 4, 6, 7, 8), 18, ANY), ((0, 1, 5, 8, 9, 10), 18, ANY))
 BROADCAST_NUMBERS = 1_000_000  # a side of a join that holds more 64-bit numbers, 8 MB, is shuffled
 
 
 def _codes(text: Column) -> Column:
     """A hash of each word: runs of letters and digits, in lower case."""
-    return F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: F.xxhash64(word))
+    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _once(value: Column, use) -> Column:
@@ -29,17 +34,16 @@ def _once(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _seeds(codes: Column) -> Column:
-    """For each run of words and each mask in turn, the hash of the words that the mask picks."""
-    def of_run(words: Column, at: Column) -> Column:
-        return F.array(*(F.xxhash64(F.lit(number), *(F.get(words, at + k) for k in mask)) for number, mask in enumerate(MASKS)))
-    return _once(codes, lambda words: F.when(F.size(words) >= SPAN, F.flatten(
-        F.transform(F.sequence(F.lit(0), F.size(words) - SPAN), lambda at: of_run(words, at)))))
-
-
-def _placed(rows: DataFrame, codes: Column, at: str, *keep: str) -> DataFrame:
-    return rows.select(*keep, F.posexplode(_seeds(codes)).alias("place", "seed")).select(
-        *keep, "seed", F.floor(F.col("place") / len(MASKS)).cast("int").alias(at))
+def _placed(rows: DataFrame, at: str, keep: str, masks: list[int], own_size: bool) -> DataFrame:
+    """The hash of the words that each mask picks from each place of ``codes`` on; with ``own_size`` only of masks that serve a text of that size."""
+    size = F.size("codes")
+    def seed(number: int) -> Column:
+        picked, least, most = MASKS[number]
+        fits = F.col(at) + picked[-1] < size
+        return F.when(fits & size.between(least, most) if own_size else fits, F.xxhash64(F.lit(number), *(F.get("codes", F.col(at) + k) for k in picked)))
+    # Places are exploded first: expressions over their rows are compiled, those inside a transform are not.
+    places = rows.select(keep, "codes", F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)))).alias(at))
+    return places.select(keep, at, F.explode(F.array(*map(seed, masks))).alias("seed")).where("seed is not null")
 
 
 def _small(rows: DataFrame, numbers: Column) -> DataFrame:
@@ -54,13 +58,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     Columns: the id, the item's id, ``matched_words`` (equal words when the item is laid
     over the document), ``item_words`` and ``position`` (word at which the item would
     begin). A passage counts from ``min_words`` equal words on, or ``min_share`` of a
-    shorter item. Null, empty and short texts hold nothing, and an item of fewer than
-    twelve words is too short to tell a leak from chance. Other columns are not read.
+    shorter item; an item of up to four words has to stand there whole. With these defaults
+    every such passage of an item of up to 17 words is found, and of a longer item every
+    passage of twelve words or more of which at most a fifth were replaced. Twelve equal
+    words scattered more thinly over a longer item may go unseen. Null and empty texts
+    hold nothing. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = stored(benchmark.select(F.col(item_col).alias("item"), _codes(F.col(item_text_col)).alias("wanted")).distinct(), "items")
-    seeds = stored(_placed(items, F.col("wanted"), "there", "item"), "seeds")
-    met = _placed(texts, _codes(F.col("text")), "here", "id").join(_small(seeds, F.lit(3)), "seed").select(
+    sizes = items.agg(*(F.max(F.size("wanted").between(least, most)) for _, least, most in MASKS)).first()
+    masks = [number for number, serves in enumerate(sizes) if serves] or [0]
+    seeds = stored(_placed(items.withColumnRenamed("wanted", "codes"), "there", "item", masks, own_size=True), "seeds")
+    met = _placed(texts.select("id", _codes(F.col("text")).alias("codes")), "here", "id", masks, own_size=False).join(_small(seeds, F.lit(3)), "seed").select(
         "id", "item", (F.col("here") - F.col("there")).alias("position")).distinct()
     hits = stored(met.join(_small(items, F.size("wanted") + 1), "item").groupBy("id").agg(F.collect_list(F.struct("item", "position", "wanted")).alias("hits")), "hits")
 
