@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerlens.llm.decontaminate import contaminated
+from buyerlens.llm.filter_audit import audit_filters, failed_filters
 from buyerlens.llm.language import predict_languages
 from buyerlens.llm.language_model import score_texts
 from buyerlens.llm.licences import find_licences
@@ -21,6 +22,7 @@ from buyerlens.llm.quality import Model, fit_quality, score_quality
 from buyerlens.llm.sample import bounded_sample
 from buyerlens.llm.similarity_join import similar_documents
 from buyerlens.llm.token_counts import count_tokens, squeeze_blanks
+from buyerlens.llm.whitening import whiten
 from buyerlens.session import scratch_path
 
 SEQUENCE_TOKENS = 2048
@@ -107,3 +109,17 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, packed into training sequences of at most 2048 tokens."""
     return pack_documents(table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), SEQUENCE_TOKENS)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the eight leading components, each scaled to variance 1.
+
+    The exact deviation is null once it no longer fits a 64-bit number, from about a million vectors on.
+    """
+    rows = whiten(table(spark, folder, "embeddings"), components=8)
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove per source, in each of the 120 orders they could run in."""
+    return audit_filters(failed_filters(table(spark, folder, "documents")), table(spark, folder, "labels"))
