@@ -20,6 +20,7 @@ from buyerlens.llm.packing import pack_documents
 from buyerlens.llm.personal_data import personal_data
 from buyerlens.llm.quality import Model, fit_quality, score_quality
 from buyerlens.llm.sample import bounded_sample
+from buyerlens.llm.secret_scan import find_secrets
 from buyerlens.llm.similarity_join import similar_documents
 from buyerlens.llm.token_counts import count_tokens, squeeze_blanks
 from buyerlens.llm.whitening import whiten
@@ -123,3 +124,8 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five document filters remove per source, in each of the 120 orders they could run in."""
     return audit_filters(failed_filters(table(spark, folder, "documents")), table(spark, folder, "labels"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and random-looking strings in every document."""
+    return find_secrets(table(spark, folder, "documents"))
