@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from .versions import VersionedFolder
+from .versions import VersionConflict, VersionedFolder
 
 STORED_RENAMES = {"recency_days": "recency"}
 
@@ -48,20 +48,23 @@ class SegmentStore:
         """One committed snapshot, by the path the commit log records for it."""
         return self.spark.read.parquet(path)
 
-    def replace_rows(self, batch: DataFrame) -> str:
+    def replace_rows(self, batch: DataFrame, attempts: int = 5) -> str:
         """Keyed replace of ``batch`` into a new snapshot, marked current once complete.
 
-        Raises ``VersionConflict`` if another writer replaced the snapshot meanwhile.
+        If another writer commits meanwhile, the replace is made again on top of that
+        writer's snapshot, so neither loses rows. Raises ``VersionConflict`` if that
+        happens ``attempts`` times.
         """
-        current = self.versions.current()
-        seq, target = (0, None) if current is None else (current[0], self.read_version(current[1]))
-        merged = keyed_replace(target, batch, self.keys)
-
-        def write(path: str):
-            merged.write.parquet(path)
-            return None
-
-        return self.versions.commit(write, after=seq)
+        while True:
+            current = self.versions.current()
+            seq, target = (0, None) if current is None else (current[0], self.read_version(current[1]))
+            merged = keyed_replace(target, batch, self.keys)
+            attempts -= 1
+            try:
+                return self.versions.commit(merged.write.parquet, after=seq)
+            except VersionConflict:
+                if attempts <= 0:
+                    raise
 
     def overwrite(self, rows: DataFrame) -> str:
         """A new snapshot holding exactly ``rows`` (for seeding or rebuilding a store)."""

@@ -2,27 +2,30 @@
 
 Layout under a root folder::
 
-    root/v-000001-<id>/   one complete version (Parquet, CSV, ...)
-    root/_log/<sequence>/ Parquet commit log, one row per committed version
-
-A writer first writes a new version folder, then appends one row to the
-commit log. The log holds one folder per sequence number, so of two writers
-that started from the same version the later one fails. Both writes are ordinary Spark jobs, so each lands whole or not
-at all, on any Hadoop-compatible file system. Readers take the version with
-the highest sequence in the log; a version folder that never reached the log
-(a stopped run) is ignored. The folder being read is never overwritten, and
-nothing is ever deleted.
+    root/v-000001-<id>/     one complete version (Parquet, CSV, ...)
+    root/_log/<sequence>.json  commit log, one line per committed version
+
+A writer first writes a new version folder and then claims the next sequence
+number, by putting the log entry in place under a name that only one writer can
+take (see ``claims``). So of writers that started from the same version exactly
+one succeeds, however close they are. Readers take the version with the highest
+sequence in the log; a version folder that never reached the log (a stopped or
+beaten run) is ignored. The folder being read is never overwritten, and nothing
+is ever deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from .claims import put_once
+
 # One row per committed version; ``mark`` is an optional number the writer records with it.
 LOG_SCHEMA = "seq bigint, path string, committed_at timestamp, mark bigint"
 
@@ -39,7 +42,7 @@ class VersionedFolder:
 
     def log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(self.log_path)
+            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -80,12 +83,7 @@ class VersionedFolder:
         seq = after + 1
         path = f"{self.root}/v-{seq:06d}-{uuid.uuid4().hex[:12]}"
         write(path)
-        entry = self.spark.createDataFrame(
-            [(seq, path, dt.datetime.now(dt.timezone.utc), mark)], LOG_SCHEMA)
-        try:
-            entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{seq:09d}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_ALREADY_EXISTS":
-                raise
-            raise VersionConflict(f"version {seq} of {self.root} was committed by another writer") from error
+        entry = {"seq": seq, "path": path, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "mark": mark}
+        if not put_once(self.spark, f"{path}/_entry.json", f"{self.log_path}/{seq:09d}.json", json.dumps(entry) + "\n"):
+            raise VersionConflict(f"version {seq} of {self.root} was committed by another writer")
         return path

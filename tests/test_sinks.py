@@ -2,10 +2,13 @@
 
 import datetime as dt
 import tempfile
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
+from buyerlens.sinks.claims import _rename, put_once
 from buyerlens.sinks.csv import CsvExport
 from buyerlens.sinks.jdbc import jdbc_replace, replace_statements
 from buyerlens.sinks.publish import publish
@@ -180,6 +183,72 @@ def test_the_later_of_two_writers_fails(spark):
     assert sorted(map(tuple, store.read().collect())) == [(1, "a"), (3, "b")]
 
 
+def test_of_writers_released_together_exactly_one_commits(spark, folder):
+    versions = VersionedFolder(spark, f"{folder}/v")
+    for after in range(20):
+        together = threading.Barrier(3)
+
+        def write(path):
+            together.wait(60)
+
+        def attempt(_):
+            try:
+                return versions.commit(write, after=after)
+            except VersionConflict:
+                return None
+
+        with ThreadPoolExecutor(3) as pool:
+            won = [path for path in pool.map(attempt, range(3)) if path]
+        assert len(won) == 1 and versions.current() == (after + 1, won[0])
+
+
+def test_concurrent_replaces_keep_the_rows_of_both(spark, folder):
+    """Both writers read the same snapshot before either commits; the beaten one replaces its rows again."""
+    schema = "profile_id bigint, v string"
+    store = SegmentStore(spark, f"{folder}/store")
+    store.overwrite(spark.createDataFrame([(1, "old"), (2, "old"), (3, "old")], schema))
+    together = threading.Barrier(2)
+
+    class Meeting(SegmentStore):
+        met = False
+
+        def read_version(self, path):
+            if not self.met:
+                self.met = True
+                together.wait(60)
+            return super().read_version(path)
+
+    writers = [(Meeting(spark, f"{folder}/store"), spark.createDataFrame([(key, "new")], schema)) for key in (1, 4)]
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda w: w[0].replace_rows(w[1]), writers))
+    assert sorted(map(tuple, store.read().collect())) == [(1, "new"), (2, "old"), (3, "old"), (4, "new")]
+    assert [seq for seq, _ in store.versions.history()] == [1, 2, 3]
+
+
+def test_a_replace_gives_up_after_the_given_attempts(spark, folder):
+    schema = "profile_id bigint, v string"
+    quick = SegmentStore(spark, f"{folder}/store")
+
+    class Overtaken(SegmentStore):
+        def read_version(self, path):
+            quick.overwrite(spark.createDataFrame([(9, "x")], schema))
+            return super().read_version(path)
+
+    quick.overwrite(spark.createDataFrame([(1, "a")], schema))
+    with pytest.raises(VersionConflict):
+        Overtaken(spark, f"{folder}/store").replace_rows(spark.createDataFrame([(2, "b")], schema), attempts=2)
+    assert [tuple(r) for r in quick.read().collect()] == [(9, "x")]
+
+
+def test_a_claimed_name_is_never_replaced(spark, folder):
+    assert put_once(spark, f"{folder}/a/draft", f"{folder}/log/1", "first")
+    assert not put_once(spark, f"{folder}/b/draft", f"{folder}/log/1", "second")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    assert not _rename(spark, hadoop.Path(f"{folder}/b/draft"), hadoop.Path(f"{folder}/log/1"))
+    assert _rename(spark, hadoop.Path(f"{folder}/b/draft"), hadoop.Path(f"{folder}/log/2"))
+    assert [open(f"{folder}/log/{n}").read() for n in (1, 2)] == ["first", "second"]
+
+
 def test_csv_keeps_padding(spark):
     export = CsvExport(spark, tempfile.mkdtemp(prefix="run-") + "/csv")
     export.write(spark.createDataFrame([("  padded  ",)], "v string"))
