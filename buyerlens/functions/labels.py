@@ -1,7 +1,8 @@
 """Column expressions for the business labels of a buyer.
 
 All rules are first-match-wins ``when`` chains over columns and literals,
-so they stay inside whole-stage code generation.
+so they stay inside whole-stage code generation. Cuts and settings may be plain
+numbers or columns.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def macro_segment(m_tier, r_tier, frequency, vip_min: int) -> Column:
 
 def purchase_tier(frequency, vip_min: int) -> Column:
     """The order count as text, capped at '{vip_min}+'."""
-    return F.when(_c(frequency) >= vip_min, F.lit(f"{vip_min}+")).otherwise(_c(frequency).cast("string"))
+    return F.when(_c(frequency) >= vip_min, F.concat(F.lit(vip_min).cast("string"), F.lit("+"))).otherwise(_c(frequency).cast("string"))
 
 
 def segment_name(macro, audience, tier_label) -> Column:

@@ -171,7 +171,21 @@ def scale_scores_by(raw: DataFrame, key: str, ranges: dict) -> DataFrame:
     if lo_expr is None:
         return raw.select(key, "profile_id", F.lit(None).cast("bigint").alias("ces_score"),
                           F.lit("Very Low").alias("engagement_level"))
-    with_a = raw.withColumns({"_a": (F.col("raw_score") - lo_expr).cast(RAW_TYPE), "_s": spread_expr})
+    return _scaled(raw.withColumns({"_a": (F.col("raw_score") - lo_expr).cast(RAW_TYPE), "_s": spread_expr}), key)
+
+
+def scale_scores_within(raw: DataFrame, key: str) -> DataFrame:
+    """``scale_scores`` within each value of ``key``, for any number of values.
+
+    The ranges are stored, so that Spark knows their size when it joins them.
+    """
+    ranges = stored(raw.groupBy(key).agg(F.min("raw_score").alias("_lo"), F.max("raw_score").alias("_hi")), "score-ranges")
+    spread = F.when(F.col("_hi") > F.col("_lo"), (F.col("_hi") - F.col("_lo")).cast(RAW_TYPE))
+    return _scaled(raw.join(ranges, key).withColumns({"_a": (F.col("raw_score") - F.col("_lo")).cast(RAW_TYPE), "_s": spread}), key)
+
+
+def _scaled(with_a: DataFrame, key: str) -> DataFrame:
+    """Score and level from the distance to the lowest score (``_a``) and the spread of scores (``_s``, null for none)."""
     ces = F.expr("(200BD * _a + _s) div (2BD * _s)").cast("bigint")
     hundred = F.lit(Decimal(100)).cast("decimal(3,0)")
     level = None

@@ -71,9 +71,9 @@ EVENT_NAMES = tuple(rule.name for rule in RULES)
 EVENT_COLUMNS = ["profile_id", "event_date", "event_name", "weight"]
 
 
-def eligible_profiles(profiles: DataFrame) -> DataFrame:
+def eligible_profiles(profiles: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Profiles whose activity may score: tenant_admin false or null."""
-    return profiles.where(~F.coalesce(F.col("tenant_admin"), F.lit(False))).select(F.col("id").alias("profile_id"))
+    return profiles.where(~F.coalesce(F.col("tenant_admin"), F.lit(False))).select(F.col("id").alias("profile_id"), *by)
 
 
 def _weight(params: SegmentParams, rule: EventRule):
@@ -88,7 +88,7 @@ def _window(time_col: str, start: dt.datetime, end: dt.datetime | None):
 
 
 def _table_branch(df: DataFrame, rules: list[EventRule], params: SegmentParams,
-                  start: dt.datetime, end: dt.datetime | None) -> DataFrame:
+                  start: dt.datetime, end: dt.datetime | None, by: tuple[str, ...] = ()) -> DataFrame:
     """One scan of a table, labelled by the rules that read it (their values are disjoint)."""
     spark = df.sparkSession
     cond = _window("created_at", start, end)
@@ -109,23 +109,24 @@ def _table_branch(df: DataFrame, rules: list[EventRule], params: SegmentParams,
         utc_date(F.col("created_at"), spark).alias("event_date"),
         name.alias("event_name"),
         weight.alias("weight"),
+        *by,
     )
 
 
 def _contest_comment_branch(tables: SourceTables, rule: EventRule, params: SegmentParams,
-                            start: dt.datetime, end: dt.datetime | None) -> DataFrame:
+                            start: dt.datetime, end: dt.datetime | None, by: tuple[str, ...] = ()) -> DataFrame:
     spark = tables.spark
     comments = tables.comments.where(_window("created_at", start, end) & F.col("external_id").isNotNull())
-    entries = tables.contest_entries.select(F.col("id").alias("entry_id")).where(F.col("entry_id").isNotNull())
-    return (comments.join(entries, comments["external_id"] == entries["entry_id"], "inner")
+    entries = tables.contest_entries.select(F.col("id").alias("external_id"), *by).where(F.col("external_id").isNotNull())
+    return (comments.join(entries, ["external_id", *by], "inner")
             .select(F.col("profile_id"),
                     utc_date(F.col("created_at"), spark).alias("event_date"),
                     F.lit(rule.name).alias("event_name"),
-                    _weight(params, rule).alias("weight")))
+                    _weight(params, rule).alias("weight"), *by))
 
 
 def _profile_branch(tables: SourceTables, rule: EventRule, params: SegmentParams,
-                    start: dt.datetime, end: dt.datetime | None) -> DataFrame:
+                    start: dt.datetime, end: dt.datetime | None, by: tuple[str, ...] = ()) -> DataFrame:
     p = tables.profiles
     cond = _window(rule.time_column, start, end) & ~F.coalesce(F.col("tenant_admin"), F.lit(False))
     if rule.kind == PROFILE_COMPLETE:
@@ -135,7 +136,7 @@ def _profile_branch(tables: SourceTables, rule: EventRule, params: SegmentParams
     return p.where(cond).select(F.col("id").alias("profile_id"),
                                 utc_date(F.col(rule.time_column), tables.spark).alias("event_date"),
                                 F.lit(rule.name).alias("event_name"),
-                                _weight(params, rule).alias("weight"))
+                                _weight(params, rule).alias("weight"), *by)
 
 
 def window_bounds(params: SegmentParams, through: dt.date | None = None):
@@ -146,14 +147,14 @@ def window_bounds(params: SegmentParams, through: dt.date | None = None):
 
 
 def activity_events(tables: SourceTables, params: SegmentParams, rules: list[EventRule],
-                    start: dt.datetime, end: dt.datetime | None = None) -> DataFrame | None:
+                    start: dt.datetime, end: dt.datetime | None = None, by: tuple[str, ...] = ()) -> DataFrame | None:
     """Events of the rules that read activity tables, of members and non-members alike; None without such a rule."""
     by_source: dict[str, list[EventRule]] = {}
     for rule in rules:
         if rule.kind == FILTER:
             by_source.setdefault(rule.source, []).append(rule)
-    branches = [_table_branch(getattr(tables, source), group, params, start, end) for source, group in by_source.items()]
-    branches += [_contest_comment_branch(tables, rule, params, start, end) for rule in rules if rule.kind == CONTEST_COMMENT]
+    branches = [_table_branch(getattr(tables, source), group, params, start, end, by) for source, group in by_source.items()]
+    branches += [_contest_comment_branch(tables, rule, params, start, end, by) for rule in rules if rule.kind == CONTEST_COMMENT]
     return reduce(DataFrame.unionByName, branches) if branches else None
 
 
@@ -166,7 +167,8 @@ def credited(activity: DataFrame, tables: SourceTables, params: SegmentParams) -
 
 
 def event_log(tables: SourceTables, params: SegmentParams, rule_names: list[str] | None = None,
-              through: dt.date | None = None, start: dt.date | None = None, counted: bool = False) -> DataFrame:
+              through: dt.date | None = None, start: dt.date | None = None, counted: bool = False,
+              by: tuple[str, ...] = ()) -> DataFrame:
     """All events of the selected rules in the window, every row kept (a UNION ALL).
 
     ``through`` drops events dated after that day (for back-dated runs);
@@ -176,22 +178,25 @@ def event_log(tables: SourceTables, params: SegmentParams, rule_names: list[str]
     events with their count, aggregated (map-side first) *before* the profile
     join. Scoring needs only these counts, and a member holding a third of all
     activity then reaches the join as at most one row per day and event name.
+
+    ``by`` names columns that all tables share, such as a tenant: rows only meet
+    within them, and the events keep them.
     """
     selected = [RULES_BY_NAME[n] for n in rule_names] if rule_names is not None else list(RULES)
     start_ts, end_ts = window_bounds(params, through)
     if start is not None:
         start_ts = utc_midnight(start)
-    columns = EVENT_COLUMNS + (["n"] if counted else [])
+    columns = [*EVENT_COLUMNS, *by] + (["n"] if counted else [])
     parts: list[DataFrame] = []
-    activity = activity_events(tables, params, selected, start_ts, end_ts)
+    activity = activity_events(tables, params, selected, start_ts, end_ts, by)
     if activity is not None:
         if counted:
-            activity = activity.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-        eligible = eligible_profiles(tables.profiles)
-        parts.append(activity.join(eligible, "profile_id", "inner").select(*columns))
+            activity = activity.groupBy(*EVENT_COLUMNS, *by).agg(F.count(F.lit(1)).alias("n"))
+        eligible = eligible_profiles(tables.profiles, by)
+        parts.append(activity.join(eligible, ["profile_id", *by], "inner").select(*columns))
     for rule in selected:
         if rule.kind in (PROFILE_COMPLETE, REFERRAL):
-            branch = _profile_branch(tables, rule, params, start_ts, end_ts)
+            branch = _profile_branch(tables, rule, params, start_ts, end_ts, by)
             parts.append(branch.withColumn("n", F.lit(1).cast("bigint")) if counted else branch)
     if not parts:
         schema = f"profile_id bigint, event_date date, event_name string, weight {WEIGHT_TYPE}"

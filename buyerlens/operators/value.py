@@ -20,7 +20,7 @@ def with_value(buyers: DataFrame, params: SegmentParams) -> DataFrame:
     freq = F.col("frequency").cast("double")
     aov = F.when(F.col("frequency") != 0, F.col("total_revenue") / freq)
     age_years = F.greatest(F.col("lifespan"), F.lit(1)).cast("double") / F.lit(365.0)
-    predicted = F.when(F.col("lifespan").isNotNull(), aov * (freq / age_years) * F.lit(float(params.expected_lifespan_years)))
+    predicted = F.when(F.col("lifespan").isNotNull(), aov * (freq / age_years) * F.lit(params.expected_lifespan_years).cast("double"))
     penalty = (F.when(F.col("recency_days") > 2 * cycle, F.lit(0.10))
                .when(F.col("recency_days") > cycle, F.lit(0.50))
                .otherwise(F.lit(1.0)))

@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.timefn import utc_date
-from ..operators import rfm as R
 from ..operators.events import event_log
-from ..operators.rollup import buyers_from_groups, latest_micros
+from ..operators.rollup import totals_as_of, totals_by_period
 from ..operators.value import with_value
 from ..params import SegmentParams
 from ..session import stored
 from ..sources.orders import clean_orders, current_orders
 from ..sources.tables import SourceTables
 from .customer_360 import buyer_facts
+from .grouped import grouped_order_side, settings_table
 from .reports import engagement_backfill
 
 ALL_DATES = dt.date(1970, 1, 1)
@@ -87,29 +85,18 @@ def segment_history(tables: SourceTables, params: SegmentParams) -> DataFrame:
     orders loaded up to its end, and its clock and cuts come from these; months without
     loads are skipped. Orders without a load time count from the first month on.
 
-    Orders are totalled by buyer and month once. Each month then adds up those totals
-    instead of reading the orders again.
+    Orders are totalled by buyer and month once. Running totals over the months then
+    serve all of them at a time.
     """
     schema = "profile_id bigint, macro_segment string, valid_from date, valid_to date"
     orders = clean_orders(tables.orders, keep=("ingested_at",))
-    totals = stored(orders.groupBy("profile_id", F.last_day(utc_date(F.col("ingested_at"), tables.spark)).alias("month")).agg(
-        F.min("processed_at").alias("first"), F.max("processed_at").alias("last"),
-        F.count("id").alias("orders"), F.sum("current_total_price").alias("revenue")), "monthly-totals")
-    months = [row["month"] for row in totals.where("month IS NOT NULL").select("month").distinct().collect()]
+    totals = stored(totals_by_period(orders, F.last_day(utc_date(F.col("ingested_at"), tables.spark))), "monthly-totals")
+    months = [row["period"] for row in totals.where("period IS NOT NULL").select("period").distinct().collect()]
     if not months:
         return tables.spark.createDataFrame([], schema)
-
-    def refreshed(month: dt.date) -> DataFrame:
-        groups = stored(totals.where(F.col("month").isNull() | (F.col("month") <= F.lit(month))).groupBy("profile_id").agg(
-            F.min("first").alias("first_purchase_date"), F.max("last").alias("last_purchase_date"),
-            F.sum("orders").alias("frequency"), F.sum("revenue").alias("revenue_exact")), "order-groups")
-        buyers = buyers_from_groups(groups, latest_micros(groups))
-        labelled = R.with_segments(R.with_tiers(buyers, R.compute_cuts(buyers, params)), params)
-        return labelled.select("profile_id", "macro_segment", F.lit(month).alias("month"))
-
-    # The months are independent and each reads a few scalars, so several are prepared at a time.
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        segments = reduce(DataFrame.unionByName, pool.map(refreshed, sorted(months)))
+    groups = stored(totals_as_of(totals, months), "running-totals")
+    settings = settings_table(tables.spark, "period", dict.fromkeys(months, params.with_(analysis_ts=None)), "date")
+    segments = grouped_order_side(groups, settings, "period").select("profile_id", "macro_segment", F.col("period").alias("month"))
     in_order = Window.partitionBy("profile_id").orderBy("month")
     changed = ~F.lag("macro_segment").over(in_order).eqNullSafe(F.col("macro_segment"))
     return (segments.withColumn("changed", changed.cast("int"))

@@ -8,20 +8,19 @@ money are exact decimal sums reported as doubles.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
-from decimal import Decimal
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..functions import labels as L
 from ..operators import engagement as E
 from ..operators import events as EV
 from ..operators.persona import merge_engagement, with_persona
+from ..operators.rollup import order_groups
 from ..params import DEFAULT_WEIGHTS, SegmentParams, all_settings_params, params_from_settings
 from ..session import stored
+from ..sources.orders import clean_orders
 from ..sources.tables import SourceTables
-from .customer_360 import order_side
+from .grouped import grouped_order_side, grouped_scores, settings_table, weight_table
 
 
 def segment_mix(buyers: DataFrame) -> DataFrame:
@@ -58,14 +57,6 @@ def event_mix(events: DataFrame, as_of: dt.date) -> DataFrame:
         F.sum("score").cast("double").alias("score_sum"))
 
 
-def _per_key(key: Column, values: dict, make) -> Column:
-    """A ``when`` chain choosing ``make(value)`` by the key column."""
-    expr = None
-    for k, v in values.items():
-        expr = F.when(key == F.lit(k), make(v)) if expr is None else expr.when(key == F.lit(k), make(v))
-    return expr
-
-
 def engagement_backfill(tables: SourceTables, params: SegmentParams, dates: list[dt.date]) -> DataFrame:
     """Engagement scores as they were at each date, in one pass over the activity.
 
@@ -89,42 +80,25 @@ def engagement_backfill(tables: SourceTables, params: SegmentParams, dates: list
     return E.scale_scores_by(raw, "as_of", ranges)
 
 
-def _weighted_raw(pairs: DataFrame, params: SegmentParams) -> DataFrame:
-    """Raw scores from weight-free pair aggregates under one set of weights."""
-    weights = {rule.name: Decimal(str(params.weight(rule.weight_key))) for rule in EV.RULES}
-    weight = _per_key(F.col("event_name"), weights, lambda w: F.lit(w).cast(EV.WEIGHT_TYPE))
-    score = weight * E.frequency_boost(F.col("event_count")) * F.col("mult_sum")
-    return pairs.groupBy("profile_id").agg(F.sum(score).cast(E.RAW_TYPE).alias("raw_score"))
-
-
 def settings_what_if(tables: SourceTables, as_of: dt.date | None = None) -> DataFrame:
     """Buyers per (version, macro segment, persona) under every stored settings version.
 
-    The activity is scanned and aggregated per (profile, event name) once;
-    each version only re-weights those pairs and relabels the buyers.
+    Activity is aggregated per (profile, event name) and orders per buyer once. These
+    rows are then weighted, cut and labelled under all versions at a time.
     """
     versions = all_settings_params(tables.settings, as_of=as_of)
     if not versions:
         return tables.spark.createDataFrame([], "version bigint, macro_segment string, persona_overlay string, buyers bigint")
-    base = versions[-1]
-    events = EV.event_log(tables, base, counted=True)
-    pairs = stored(E.pair_scores(events, base.effective_as_of()), "pair-scores")
-
-    def split(params: SegmentParams) -> DataFrame:
-        raw = stored(_weighted_raw(pairs, params), "raw-scores")
-        lo, hi = E.score_range(raw)
-        scores = E.scale_scores(raw, lo, hi)
-        side = order_side(tables, params)
-        customers = with_persona(merge_engagement(side.buyers, scores))
-        return (customers.groupBy("macro_segment", "persona_overlay")
-                .agg(F.count(F.lit(1)).alias("buyers"))
-                .select(F.lit(params.version).cast("bigint").alias("version"), "macro_segment", "persona_overlay", "buyers"))
-
-    # Each version reads a few scalars (cuts, score range); the versions are independent, so
-    # their jobs are submitted from a few threads and share the cluster.
-    with ThreadPoolExecutor(max_workers=min(4, len(versions))) as pool:
-        parts = list(pool.map(split, versions))
-    return reduce(DataFrame.unionByName, parts)
+    runs = {params.version: params for params in versions}
+    events = EV.event_log(tables, versions[-1], counted=True)
+    pairs = E.pair_scores(events, versions[-1].effective_as_of())
+    scores = grouped_scores(pairs, weight_table(tables.spark, "version", runs, "bigint"), "version")
+
+    groups = stored(order_groups(clean_orders(tables.orders)), "order-groups")
+    of_versions = groups.withColumn("version", F.explode(F.array(*[F.lit(version).cast("bigint") for version in runs])))
+    buyers = grouped_order_side(of_versions, settings_table(tables.spark, "version", runs, "bigint"), "version")
+    customers = with_persona(merge_engagement(buyers, scores, "version"))
+    return customers.groupBy("version", "macro_segment", "persona_overlay").agg(F.count(F.lit(1)).alias("buyers"))
 
 
 TENANT_PARAMS_SCHEMA = (

@@ -7,6 +7,8 @@ from buyerlens.plans.customer_360 import order_side
 from buyerlens.plans.insights import segment_history
 from buyerlens.sources.tables import load_tables
 
+from .jobs_run import jobs_of
+
 
 def test_each_month_equals_its_own_refresh(spark, data_dir):
     tables, params = load_tables(spark, f"{data_dir}/sf0.001"), sample_params()
@@ -25,6 +27,15 @@ def test_each_month_equals_its_own_refresh(spark, data_dir):
         assert runs.valid_to.iloc[-1] == months[-1]
 
 
+def test_more_months_take_no_more_jobs(spark, data_dir):
+    tables = load_tables(spark, f"{data_dir}/sf0.001")
+
+    def run(since):
+        some = tables.with_(orders=tables.orders.where(F.col("ingested_at") >= since))
+        return jobs_of(spark, lambda: segment_history(some, sample_params()).collect())
+    assert run("2021-01-01") <= run("2026-11-01")
+
+
 def test_no_orders(spark, data_dir):
     tables = load_tables(spark, f"{data_dir}/sf0.001")
     assert segment_history(tables.with_(orders=tables.orders.where("false")), sample_params()).count() == 0
