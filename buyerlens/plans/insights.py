@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.timefn import utc_date
 from ..operators.events import event_log
+from ..operators.group_quantiles import quantiles_by
 from ..operators.rollup import totals_as_of, totals_by_period
 from ..operators.value import with_value
 from ..params import SegmentParams
@@ -104,3 +105,32 @@ def segment_history(tables: SourceTables, params: SegmentParams) -> DataFrame:
             .groupBy("profile_id", "run", "macro_segment")
             .agg(F.min("month").alias("valid_from"), F.max("month").alias("valid_to"))
             .drop("run"))
+
+
+def cohort_value(tables: SourceTables) -> DataFrame:
+    """How each month's new buyers develop: who still orders, and what a buyer has brought in so far.
+
+    One row per month of first orders and month since then, up to the latest order of
+    anyone, whether or not the cohort ordered in it. Orders count in their latest version.
+    The value quantiles cover all buyers of a cohort, those who stopped ordering included.
+    """
+    orders = current_orders(tables.orders).where("processed_at IS NOT NULL")
+    month = F.trunc(utc_date(F.col("processed_at"), tables.spark), "month")
+    totals = stored(totals_by_period(orders, month), "monthly-totals")
+    first, last = totals.agg(F.min("period"), F.max("period")).first()
+    if first is None:
+        return tables.spark.createDataFrame([], "cohort_month date, months_since int, buyers bigint, active_buyers bigint, revenue double, "
+                                                "value_low double, value_median double, value_high double")
+    months = [dt.date(n // 12, n % 12 + 1, 1) for n in range(first.year * 12 + first.month - 1, last.year * 12 + last.month)]
+    buyers = totals.where("profile_id IS NOT NULL")
+    cohort = F.trunc(utc_date(F.col("first_purchase_date"), tables.spark), "month").alias("cohort_month")
+    running = totals_as_of(buyers, months).select(cohort, "period", F.col("revenue_exact").cast("double").alias("value"))
+
+    began = buyers.withColumn("first_purchase_date", F.min("first_purchase_date").over(Window.partitionBy("profile_id")))
+    ordered = began.groupBy(cohort, "period").agg(F.count(F.lit(1)).alias("active"), F.sum("revenue_exact").alias("revenue"))
+    key = ["cohort_month", "period"]
+    values = quantiles_by(running, key, ["value"], {"low": 0.25, "median": 0.5, "high": 0.75})
+    return (running.groupBy(*key).agg(F.count(F.lit(1)).alias("buyers")).join(values, key).join(ordered, key, "left")
+            .select("cohort_month", F.round(F.months_between("period", "cohort_month")).cast("int").alias("months_since"), "buyers",
+                    F.coalesce("active", F.lit(0)).alias("active_buyers"), F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+                    "value_low", "value_median", "value_high"))

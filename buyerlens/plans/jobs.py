@@ -265,6 +265,11 @@ def cltv_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return insights.cltv_backtest(_tables(spark, sf_dir), sample_params(), start, end)
 
 
+def cohort_value(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each month's new buyers over time: how many still order and what they have brought in."""
+    return insights.cohort_value(_tables(spark, sf_dir))
+
+
 def segment_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Since when each buyer has been VIP, Loyal or At Risk, by month-end refreshes."""
     return insights.segment_history(_tables(spark, sf_dir), sample_params())

@@ -3,6 +3,7 @@
 import pytest
 
 from buyerlens.operators import rfm_sql as RFM
+from buyerlens.plans import insights_sql as INS
 from buyerlens.plans import jobs
 from buyerlens.plans import reports_sql as REP
 from buyerlens.sources import orders_sql as ORD
@@ -29,6 +30,7 @@ CASES = {
     "tier_bounds": (jobs.tier_bounds, RFM.TIER_BOUNDS_SQL),
     "customer_tier_bounds": (jobs.customer_tier_bounds, RFM.CUSTOMER_TIER_BOUNDS_SQL),
     "segment_mix_summary": (jobs.segment_mix_summary, RFM.SEGMENT_MIX_SUMMARY_SQL),
+    "cohort_value": (jobs.cohort_value, INS.COHORT_VALUE_SQL),
     "tenant_params": (jobs.tenant_params, REP.TENANT_PARAMS_SQL),
     "source_validation": (jobs.source_validation, REP.SOURCE_VALIDATION_SQL),
 }
