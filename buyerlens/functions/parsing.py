@@ -17,7 +17,8 @@ ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # A finite decimal number with an optional minus and '.' as the decimal point.
 PRICE_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
-DEFAULT_PRICE_TYPE = "decimal(28,10)"
+# Exact for prices below 10**26 with up to twelve decimal places, and for their sums.
+DEFAULT_PRICE_TYPE = "decimal(38,12)"
 
 
 def parse_order_time(col: Column | str, data_type: T.DataType | None = None) -> Column:
@@ -35,13 +36,17 @@ def parse_order_time(col: Column | str, data_type: T.DataType | None = None) ->
 
 
 def parse_price(col: Column | str, data_type: T.DataType | None = None, price_type: str = DEFAULT_PRICE_TYPE) -> Column:
-    """Price as an exact decimal; 0 for null, empty, NaN, comma decimals and any other text.
+    """Price as a number; 0 for null, empty, NaN, comma decimals and any other text.
 
-    Negative prices stay. Numeric inputs are cast; NaN and infinities become 0.
+    Negative prices stay. Numeric inputs are cast; NaN and infinities become 0. The type
+    is an exact decimal for sums, or ``double`` to keep the value of any finite number.
     """
     col = F.col(col) if isinstance(col, str) else col
     if data_type is not None and not isinstance(data_type, T.StringType):
-        return F.coalesce(col.try_cast(price_type), F.lit(0).cast(price_type))
-    text = col.cast("string")
-    parsed = F.when(text.rlike(PRICE_PATTERN), text.try_cast(price_type))
+        parsed = col.try_cast(price_type)
+    else:
+        text = col.cast("string")
+        parsed = F.when(text.rlike(PRICE_PATTERN), text.try_cast(price_type))
+    if price_type == "double":
+        parsed = F.when(F.abs(parsed) < float("inf"), parsed)
     return F.coalesce(parsed, F.lit(0).cast(price_type))

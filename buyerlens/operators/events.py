@@ -80,15 +80,15 @@ def _weight(params: SegmentParams, rule: EventRule):
     return F.lit(params.weight(rule.weight_key)).cast(WEIGHT_TYPE)
 
 
-def _window(time_col: str, start: dt.datetime, end: dt.datetime | None):
-    cond = F.col(time_col) >= F.lit(start)
+def _window(time_col: str, start: dt.datetime | None, end: dt.datetime | None):
+    cond = F.col(time_col).isNotNull() if start is None else F.col(time_col) >= F.lit(start)
     if end is not None:
         cond = cond & (F.col(time_col) < F.lit(end))
     return cond
 
 
 def _table_branch(df: DataFrame, rules: list[EventRule], params: SegmentParams,
-                  start: dt.datetime, end: dt.datetime | None, by: tuple[str, ...] = ()) -> DataFrame:
+                  start: dt.datetime | None, end: dt.datetime | None, by: tuple[str, ...] = ()) -> DataFrame:
     """One scan of a table, labelled by the rules that read it (their values are disjoint)."""
     spark = df.sparkSession
     cond = _window("created_at", start, end)
@@ -114,7 +114,7 @@ def _table_branch(df: DataFrame, rules: list[EventRule], params: SegmentParams,
 
 
 def _contest_comment_branch(tables: SourceTables, rule: EventRule, params: SegmentParams,
-                            start: dt.datetime, end: dt.datetime | None, by: tuple[str, ...] = ()) -> DataFrame:
+                            start: dt.datetime | None, end: dt.datetime | None, by: tuple[str, ...] = ()) -> DataFrame:
     spark = tables.spark
     comments = tables.comments.where(_window("created_at", start, end) & F.col("external_id").isNotNull())
     entries = tables.contest_entries.select(F.col("id").alias("external_id"), *by).where(F.col("external_id").isNotNull())
@@ -126,7 +126,7 @@ def _contest_comment_branch(tables: SourceTables, rule: EventRule, params: Segme
 
 
 def _profile_branch(tables: SourceTables, rule: EventRule, params: SegmentParams,
-                    start: dt.datetime, end: dt.datetime | None, by: tuple[str, ...] = ()) -> DataFrame:
+                    start: dt.datetime | None, end: dt.datetime | None, by: tuple[str, ...] = ()) -> DataFrame:
     p = tables.profiles
     cond = _window(rule.time_column, start, end) & ~F.coalesce(F.col("tenant_admin"), F.lit(False))
     if rule.kind == PROFILE_COMPLETE:
@@ -147,8 +147,11 @@ def window_bounds(params: SegmentParams, through: dt.date | None = None):
 
 
 def activity_events(tables: SourceTables, params: SegmentParams, rules: list[EventRule],
-                    start: dt.datetime, end: dt.datetime | None = None, by: tuple[str, ...] = ()) -> DataFrame | None:
-    """Events of the rules that read activity tables, of members and non-members alike; None without such a rule."""
+                    start: dt.datetime | None, end: dt.datetime | None = None, by: tuple[str, ...] = ()) -> DataFrame | None:
+    """Events of the rules that read activity tables, of members and non-members alike; None without such a rule.
+
+    Without ``start``, events of every date that has one.
+    """
     by_source: dict[str, list[EventRule]] = {}
     for rule in rules:
         if rule.kind == FILTER:
@@ -168,11 +171,12 @@ def credited(activity: DataFrame, tables: SourceTables, params: SegmentParams) -
 
 def event_log(tables: SourceTables, params: SegmentParams, rule_names: list[str] | None = None,
               through: dt.date | None = None, start: dt.date | None = None, counted: bool = False,
-              by: tuple[str, ...] = ()) -> DataFrame:
+              by: tuple[str, ...] = (), all_dates: bool = False) -> DataFrame:
     """All events of the selected rules in the window, every row kept (a UNION ALL).
 
     ``through`` drops events dated after that day (for back-dated runs);
-    ``start`` widens the window start (for multi-date runs).
+    ``start`` widens the window start (for multi-date runs), and ``all_dates``
+    lifts it.
 
     ``counted`` returns the same multiset as rows ``(..., n)`` of identical
     events with their count, aggregated (map-side first) *before* the profile
@@ -184,8 +188,8 @@ def event_log(tables: SourceTables, params: SegmentParams, rule_names: list[str]
     """
     selected = [RULES_BY_NAME[n] for n in rule_names] if rule_names is not None else list(RULES)
     start_ts, end_ts = window_bounds(params, through)
-    if start is not None:
-        start_ts = utc_midnight(start)
+    if start is not None or all_dates:
+        start_ts = None if all_dates else utc_midnight(start)
     columns = [*EVENT_COLUMNS, *by] + (["n"] if counted else [])
     parts: list[DataFrame] = []
     activity = activity_events(tables, params, selected, start_ts, end_ts, by)

@@ -53,16 +53,19 @@ class OrderSide:
     analysis_micros: int | None
 
 
-def buyer_facts(tables: SourceTables, params: SegmentParams) -> tuple[DataFrame, int | None]:
-    """Per-buyer rollup with recency and lifespan, and the analysis time it used."""
-    groups = stored(order_groups(clean_orders(tables.orders)), "order-groups")
+def buyer_facts(tables: SourceTables, params: SegmentParams, totals: DataFrame | None = None) -> tuple[DataFrame, int | None]:
+    """Per-buyer rollup with recency and lifespan, and the analysis time it used.
+
+    ``totals`` are those of all orders, kept from earlier runs; without them the orders are read.
+    """
+    groups = stored(order_groups(clean_orders(tables.orders)) if totals is None else totals, "order-groups")
     analysis = to_micros(params.analysis_ts) if params.analysis_ts is not None else latest_micros(groups)
     return buyers_from_groups(groups, analysis), analysis
 
 
-def order_side(tables: SourceTables, params: SegmentParams) -> OrderSide:
+def order_side(tables: SourceTables, params: SegmentParams, totals: DataFrame | None = None) -> OrderSide:
     """Rollup, recency, cuts, tiers, segments and value for every buyer."""
-    buyers, analysis = buyer_facts(tables, params)
+    buyers, analysis = buyer_facts(tables, params, totals)
     cuts = R.compute_cuts(buyers, params)
     labelled = R.with_segments(R.with_tiers(buyers, cuts), params)
     return OrderSide(with_value(labelled, params), cuts, analysis)
@@ -74,15 +77,17 @@ def engagement_side(tables: SourceTables, params: SegmentParams) -> DataFrame:
     return E.engagement_scores(events, params.effective_as_of())
 
 
-def customer_360(tables: SourceTables, params: SegmentParams) -> DataFrame:
+def customer_360(tables: SourceTables, params: SegmentParams, totals: DataFrame | None = None) -> DataFrame:
     """The 28-column segment row of every buyer (non-null profile_id of the orders).
 
+    Order totals kept from earlier runs spare reading the orders again.
+
     The order side (analysis time, cuts) and the engagement side (score range)
     each read a few scalars; they are independent, so their jobs are submitted
     from two threads and share the cluster instead of running one after the other.
     """
     with ThreadPoolExecutor(max_workers=2) as pool:
-        side_job = pool.submit(order_side, tables, params)
+        side_job = pool.submit(order_side, tables, params, totals)
         scores_job = pool.submit(engagement_side, tables, params)
         side, scores = side_job.result(), scores_job.result()
     merged = with_persona(merge_engagement(side.buyers, scores))

@@ -45,12 +45,12 @@ def orders_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def orders_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every order row with a UTC time (or null) and a numeric price (0 when unusable)."""
-    return typed_orders_output(clean_orders(_tables(spark, sf_dir).orders))
+    return typed_orders_output(clean_orders(_tables(spark, sf_dir).orders, "double"))
 
 
 def orders_capped(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first 1,000 orders by id, version time and load time, cleaned."""
-    return typed_orders_output(clean_orders(cap_orders(_tables(spark, sf_dir).orders, 1000)))
+    return typed_orders_output(clean_orders(cap_orders(_tables(spark, sf_dir).orders, 1000), "double"))
 
 
 def orders_current(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 
 from ..params import SegmentParams, params_from_settings
 from ..session import stored
+from ..sinks.batch_totals import BatchTotals
 from ..sinks.csv import CsvExport
+from ..sinks.order_totals import add_new_orders
 from ..sinks.publish import PublishResult, publish
 from ..sinks.store import SegmentStore
 from ..sources.tables import SourceTables
@@ -38,10 +40,18 @@ def resolve_params(tables: SourceTables, params: SegmentParams | None, as_of: dt
 
 
 def segment_refresh(tables: SourceTables, store: SegmentStore, csv: CsvExport | None,
-                    params: SegmentParams | None = None, as_of: dt.date | None = None) -> RefreshResult:
-    """One refresh run; returns the published batch (or the empty result)."""
+                    params: SegmentParams | None = None, as_of: dt.date | None = None,
+                    totals: BatchTotals | None = None) -> RefreshResult:
+    """One refresh run; returns the published batch (or the empty result).
+
+    With ``totals`` (see ``sinks.order_totals``), which last from run to run, a run reads only
+    the orders loaded since the one before.
+    """
     resolved = resolve_params(tables, params, as_of)
     if tables.orders.isEmpty():
         return RefreshResult(empty_customer_360(tables.spark), PublishResult(False), resolved)
-    rows = stored(customer_360(tables, resolved), "segment-batch")  # what is published is also what is returned
+    if totals is not None:
+        add_new_orders(totals, tables.orders)
+    kept = None if totals is None else totals.read()
+    rows = stored(customer_360(tables, resolved, kept), "segment-batch")  # what is published is also what is returned
     return RefreshResult(rows, publish(rows, store, csv), resolved)

@@ -2,8 +2,8 @@
 
 Layout under a root folder::
 
-    root/v-000001-<id>/     one complete version (Parquet, CSV, ...)
-    root/_log/<sequence>.json  commit log, one line per committed version
+    root/version=000001-<id>/  one complete version (Parquet, CSV, ...)
+    root/_log/<sequence>.json   commit log, one line per committed version
 
 A writer first writes a new version folder and then claims the next sequence
 number, by putting the log entry in place under a name that only one writer can
@@ -81,7 +81,7 @@ class VersionedFolder:
             latest = self.latest()
             after = 0 if latest is None else latest[0]
         seq = after + 1
-        path = f"{self.root}/v-{seq:06d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/version={seq:06d}-{uuid.uuid4().hex[:12]}"
         write(path)
         entry = {"seq": seq, "path": path, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(), "mark": mark}
         if not put_once(self.spark, f"{path}/_entry.json", f"{self.log_path}/{seq:09d}.json", json.dumps(entry) + "\n"):

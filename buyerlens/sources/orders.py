@@ -25,8 +25,9 @@ def clean_orders(orders: DataFrame, price_type: str = DEFAULT_PRICE_TYPE, keep:
     """Typed order rows: time as a UTC timestamp, price as an exact decimal.
 
     Nothing is removed, merged or de-duplicated; unusable times become null
-    and unusable prices 0. The price stays a decimal so sums are exact. Columns
-    named in ``keep`` follow unchanged.
+    and unusable prices 0. The price is a decimal so that sums are exact; take
+    ``double`` to report single prices of any size. Columns named in ``keep``
+    follow unchanged.
     """
     extract_orders(orders)
     schema = orders.schema

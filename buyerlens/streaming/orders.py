@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sinks.changelog import KeyedChangeLog
+from ..operators.rollup import ROLLUP_COLUMNS, order_groups
+from ..sinks.order_totals import order_totals
 from ..sources.orders import clean_orders, typed_orders_output
 
 
@@ -28,7 +29,7 @@ def ingest_orders(spark: SparkSession, source_dir: str, schema, sink_dir: str, c
 
     The file sink's commit log makes each micro-batch land exactly once.
     """
-    typed = typed_orders_output(clean_orders(order_stream(spark, source_dir, schema, max_files_per_trigger)))
+    typed = typed_orders_output(clean_orders(order_stream(spark, source_dir, schema, max_files_per_trigger), "double"))
     writer = (typed.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -40,37 +41,22 @@ def landed_orders(spark: SparkSession, sink_dir: str) -> DataFrame:
     return spark.read.parquet(sink_dir)
 
 
-ROLLUP_OUTPUT = ["profile_id", "first_purchase_date", "last_purchase_date", "frequency", "total_revenue"]
-
-
 def maintain_rollup(spark: SparkSession, source_dir: str, schema, store_root: str, checkpoint_dir: str,
                     max_files_per_trigger: int | None = None, available_now: bool = True,
-                    compact_every: int = 20) -> StreamingQuery:
-    """Keep one row per buyer (first/last time, order count, exact revenue) in a keyed table.
+                    merge_every: int = 50) -> StreamingQuery:
+    """Keep first and last order time, order count and exact revenue per buyer.
 
-    The aggregation state lives in the checkpoint; each micro-batch emits only
-    the buyers it changed (update mode), committed as one delta of a keyed
-    change log, so a trigger costs what the batch touched. Replaying a
-    micro-batch after a failure commits the same rows again.
+    Each micro-batch adds the totals of its own orders, so a trigger costs what
+    has arrived and nothing is kept in memory between batches.
     """
-    clean = clean_orders(order_stream(spark, source_dir, schema, max_files_per_trigger))
-    totals = (clean.where(F.col("profile_id").isNotNull())
-              .groupBy("profile_id")
-              .agg(F.min("processed_at").alias("first_purchase_date"),
-                   F.max("processed_at").alias("last_purchase_date"),
-                   F.count("id").alias("frequency"),
-                   F.sum("current_total_price").alias("revenue_exact")))
-    table = KeyedChangeLog(spark, store_root, ["profile_id"], compact_every)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch.withColumn("total_revenue", F.col("revenue_exact").cast("double")))
-
-    writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(apply))
+    totals = order_totals(spark, store_root, merge_every)
+    writer = (clean_orders(order_stream(spark, source_dir, schema, max_files_per_trigger)).writeStream
+              .option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda batch, batch_id: totals.add(order_groups(batch), batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def rollup_table(spark: SparkSession, store_root: str) -> DataFrame | None:
-    rows = KeyedChangeLog(spark, store_root, ["profile_id"]).read()
-    return None if rows is None else rows.select(*ROLLUP_OUTPUT)
+def rollup_table(spark: SparkSession, store_root: str) -> DataFrame:
+    rows = order_totals(spark, store_root).read().where("profile_id IS NOT NULL")
+    return rows.withColumn("total_revenue", F.col("revenue_exact").cast("double")).select(*ROLLUP_COLUMNS)

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from buyerlens.sinks.batch_totals import BatchTotals
 from buyerlens.sinks.claims import _rename, put_once
 from buyerlens.sinks.csv import CsvExport
 from buyerlens.sinks.jdbc import jdbc_replace, replace_statements
@@ -151,22 +152,34 @@ def test_jdbc_replace_failure_leaves_target(spark):
     assert [s for s in conn.committed if s.startswith("DROP TABLE segment_stage_")]
 
 
-def test_keyed_change_log_takes_the_newest_row_per_key(spark, folder):
-    from buyerlens.sinks.changelog import KeyedChangeLog
-
-    log = KeyedChangeLog(spark, f"{folder}/log", ["k", "name"], compact_every=3)
-    assert log.read() is None
-    schema = "k bigint, name string, total bigint"
-    batches = [[(1, "a", 1), (2, "a", 5)], [(1, "a", 2)], [(3, "b", 7), (2, "a", 6)], [(1, "a", 3)], [(1, "b", 9)]]
+def test_batch_totals_count_every_batch_once(spark, folder):
+    schema = "k bigint, name string, first int, total bigint"
+    totals = BatchTotals(spark, f"{folder}/t", schema, {"first": "min", "total": "sum"}, merge_every=3)
+    assert totals.read().count() == 0 and totals.last_batch() is None
+    batches = [[(1, "a", 5, 1), (2, "a", 4, 5), (1, "a", 3, 1)], [(1, "a", 9, 2)], [], [(3, "b", 1, 7), (None, "a", 1, 6)], [(1, "b", 2, 9)]]
     expected = {}
     for i, batch in enumerate(batches):
-        log.append(spark.createDataFrame(batch, schema))
-        expected.update({(k, n): (k, n, t) for k, n, t in batch})
-        assert rows(log.read()) == norm_rows(expected.values()), i
-    # Three deltas made a base; the next two are read on top of it.
-    assert len(log.base.entries()) == 1 and log.base.entries()[0][2] == 3
-    log.append(spark.createDataFrame(batches[-1], schema))  # a replayed batch reads the same
-    assert rows(log.read()) == norm_rows(expected.values())
+        for attempt in range(2):  # processed again after a stop: the same rows under the same number
+            totals.add(spark.createDataFrame(batch, schema), i)
+        for k, name, first, n in batch:
+            old = expected.get((k, name), (k, name, first, 0))
+            expected[k, name] = (k, name, min(first, old[2]), old[3] + n)
+        assert rows(totals.read()) == norm_rows(expected.values()), i
+        assert totals.last_batch() == i
+    # Three batches were merged; the next two are read beside them.
+    assert [mark for _, _, mark in totals.merged.entries()] == [2]
+    totals.add(spark.createDataFrame(batches[1], schema), 1)  # already merged
+    assert rows(totals.read()) == norm_rows(expected.values())
+
+
+def test_batch_totals_open_only_the_dates_asked_for(spark, folder):
+    totals = BatchTotals(spark, f"{folder}/t", "day date, k bigint, n bigint", {"n": "sum"}, "day", merge_every=2)
+    for i in range(3):
+        totals.add(spark.range(40).selectExpr("date_add(date '2026-01-01', int(id % 10)) AS day", "id AS k", "1L AS n"), i)
+    late = totals.read().where("day >= date '2026-01-09'")
+    plan = late._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [isnotnull(day") == 2  # merged and single batches
+    assert {r.day.day for r in late.collect()} == {9, 10} and late.agg(F.sum("n")).first()[0] == 24
 
 
 def test_the_later_of_two_writers_fails(spark):

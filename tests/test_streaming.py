@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -10,8 +11,8 @@ from buyerlens.operators.engagement import engagement_scores
 from buyerlens.operators.rollup import order_groups
 from buyerlens.params import sample_params
 from buyerlens.sources.orders import clean_orders, typed_orders_output
-from buyerlens.sources.tables import PHYSICAL_NAMES, load_tables, read_table
-from buyerlens.streaming.events import EngagementStream, EventLogStream, activity_streams, with_streams
+from buyerlens.sources.tables import PHYSICAL_NAMES, declared_table, load_tables, read_table, tables_from_frames
+from buyerlens.streaming.events import ACTIVITY_SOURCES, EngagementStream, EventLogStream, activity_streams, with_streams
 from buyerlens.streaming.orders import ingest_orders, landed_orders, maintain_rollup, rollup_table
 
 from .compare import norm_rows, spark_rows
@@ -76,21 +77,76 @@ def test_event_streams_follow_the_calendar(spark, data_dir):
     landing = f"{root}/landing"
     log_job, score_job = EventLogStream(spark, f"{root}/log"), EngagementStream(spark, f"{root}/scores")
 
-    def run(params):
+    def run():
         streams = with_streams(tables, activity_streams(spark, landing, schemas, max_files_per_trigger=2))
-        log_job.start(streams, params).awaitTermination()
-        score_job.start(streams, params).awaitTermination()
+        log_job.start(streams).awaitTermination()
+        score_job.start(streams).awaitTermination()
+
+    def compare(now, params):
+        assert rows(log_job.read(now, params)) == rows(event_log_output(event_log(now, params)))
+        assert rows(score_job.scores(now, params)) == rows(engagement_scores(event_log(now, params), params.effective_as_of()))
 
     # First arrival: rows ingested before the split; then the rest, late rows included.
     early = F.col("ingested_at") < F.lit(split_ts)
     for name in STREAMED:
         raw[name].where(early).write.mode("append").parquet(f"{landing}/{name}")
-    run(sample_params(as_of=dt.date(2026, 11, 15)))
+    run()
+    arrived = tables.with_(**{name: declared_table(spark.read.schema(schemas[PHYSICAL_NAMES[name]]).parquet(f"{landing}/{PHYSICAL_NAMES[name]}"), PHYSICAL_NAMES[name])
+                              for name in ACTIVITY_SOURCES})
+    compare(arrived, sample_params(as_of=dt.date(2026, 11, 15)))
     for name in STREAMED:
         raw[name].where(~early | early.isNull()).write.mode("append").parquet(f"{landing}/{name}")
     params = sample_params(as_of=dt.date(2026, 12, 31), weight_overrides={"like": 3})
-    run(params)
+    run()
+
+    compare(tables, params)
+    # A longer window finds the activity that was too old for the first one when it arrived.
+    compare(tables, params.with_(window_days=700))
+    # Contest entries are matched on reading, so one that lands after its comment still makes an event.
+    entries = tables.contest_entries
+    compare(tables.with_(contest_entries=entries.where("id % 2 = 0")), params)
 
-    assert rows(log_job.read(tables, params)) == rows(event_log_output(event_log(tables, params)))
-    assert (rows(score_job.scores(tables, params))
-            == rows(engagement_scores(event_log(tables, params), params.effective_as_of())))
+    every = event_log(tables, params, all_dates=True).groupBy("event_date", "profile_id", "event_name").count()
+    assert rows(score_job.archive(tables)) == rows(every)
+    assert not Path(score_job.checkpoint_dir, "state").exists()  # nothing but the position is kept
+
+
+def test_the_event_log_opens_only_dates_in_the_window(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/odd"
+    tables = load_tables(spark, folder)
+    schemas = {name: read_table(spark, folder, name).schema for name in STREAMED}
+    for name in STREAMED:
+        read_table(spark, folder, name).write.parquet(f"{tmp_path}/landing/{name}")
+    job = EventLogStream(spark, f"{tmp_path}/log")
+    job.start(with_streams(tables, activity_streams(spark, f"{tmp_path}/landing", schemas))).awaitTermination()
+    for old in Path(job.events_dir).glob("event_date=2025-*/*.parquet"):
+        old.write_bytes(b"not a Parquet file")  # would fail if it were opened
+    assert rows(job.read(tables, sample_params())) == rows(event_log_output(event_log(tables, sample_params())))
+
+
+def test_contest_entries_may_arrive_as_a_stream(spark, tmp_path):
+    """Made-up rows: the entry lands twice, and after the comments that point to it."""
+    day = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+    schemas = {"post_comment": "profile_id bigint, created_at timestamp, external_type string, external_id bigint", "contest_entry": "id bigint",
+               "post_like": "profile_id bigint, created_at timestamp, external_type string", "push_out": "profile_id bigint, created_at timestamp, external_type string",
+               "profile_activity": "profile_id bigint, created_at timestamp, type string", "post_asset": "profile_id bigint, created_at timestamp",
+               "community_post": "profile_id bigint, created_at timestamp, post_type string", "wallet_transaction": "profile_id bigint, created_at timestamp, state string",
+               "member_profile": "id bigint, tenant_admin boolean, name string, email string, photo_asset_id bigint, referred_profile_id bigint, created_at timestamp, "
+                                 "last_updated_at timestamp", "shop_order": "id bigint, profile_id bigint, processed_at string, current_total_price string"}
+    frames = {name: spark.createDataFrame([], schema) for name, schema in schemas.items()}
+    frames["member_profile"] = spark.createDataFrame([(1, None, None, None, None, None, day, day), (2, True, None, None, None, None, day, day)], schemas["member_profile"])
+    frames["post_comment"] = spark.createDataFrame([(1, day, "POST", 7), (1, day, "CONTEST", 8), (2, day, "POST", 7), (1, day, "POST", None)], schemas["post_comment"])
+    tables = tables_from_frames(frames)
+    streamed = {name: frame.schema for name, frame in frames.items() if name not in ("member_profile", "shop_order")}
+    sources = (*ACTIVITY_SOURCES, "contest_entries")
+    for name in streamed:
+        frames[name].write.parquet(f"{tmp_path}/{name}")
+    job = EngagementStream(spark, f"{tmp_path}/job")
+
+    def archive():
+        job.start(with_streams(tables, activity_streams(spark, str(tmp_path), streamed, sources=sources))).awaitTermination()
+        return {(r.profile_id, r.event_name): r.events for r in job.archive(tables.with_(contest_entries=job.entries())).collect()}
+
+    assert archive() == {(1, "Comment"): 2}
+    spark.createDataFrame([(7,), (7,), (9,)], "id bigint").write.mode("append").parquet(f"{tmp_path}/contest_entry")
+    assert archive() == {(1, "Comment"): 2, (1, "Contest Comments"): 2}
