@@ -4,12 +4,14 @@ Fixed masks pick some words of a short run and skip the others. The picked words
 hashed in benchmark items and documents alike, and equal hashes are joined: a passage
 in which a skipped word was replaced still meets its item. The shorter the item, the
 fewer words a mask picks, so that some mask fits between the replaced ones. Around
-each hit the two texts are then laid side by side and their equal words counted. All
-of this is DataFrame expressions, evaluated inside the JVM.
+each hit the two texts are then laid side by side, and a stretch of mostly equal words
+is looked for. All of this is DataFrame expressions, evaluated inside the JVM.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,18 @@ def _placed(rows: DataFrame, at: str, keep: str, masks: list[int], own_size: boo
         return F.when(fits & size.between(least, most) if own_size else fits, F.xxhash64(F.lit(number), *(F.get("codes", F.col(at) + k) for k in picked)))
     # Places are exploded first: expressions over their rows are compiled, those inside a transform are not.
     places = rows.select(keep, "codes", F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)))).alias(at))
-    return places.select(keep, at, F.explode(F.array(*map(seed, masks))).alias("seed")).where("seed is not null")
+    return places.select(keep, at, (size <= 3).alias("whole"), F.explode(F.array(*map(seed, masks))).alias("seed")).where("seed is not null")
+
+
+def _dense(equal: Column, min_words: int, min_share: float) -> Column:
+    """Whether some stretch has at least ``min_words`` equal words that make up ``min_share`` of it, given their sorted places.
+
+    A longer stretch of this kind always has a half of this kind, so only those of less than twice the words are tried.
+    """
+    def from_word(first: Column) -> Column:
+        spans = ((n, F.get(equal, first + n - 1) - F.get(equal, first) + 1) for n in range(min_words, 2 * min_words))
+        return F.coalesce(reduce(Column.__or__, (span <= int(n / min_share + 1e-9) for n, span in spans)), F.lit(False))
+    return (F.size(equal) >= min_words) & F.exists(F.sequence(F.lit(0), F.greatest(F.size(equal) - min_words, F.lit(0))), from_word)
 
 
 def _small(rows: DataFrame, numbers: Column) -> DataFrame:
@@ -57,31 +70,34 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     Columns: the id, the item's id, ``matched_words`` (equal words when the item is laid
     over the document), ``item_words`` and ``position`` (word at which the item would
-    begin). A passage counts from ``min_words`` equal words on, or ``min_share`` of a
-    shorter item; an item of up to four words has to stand there whole. With these defaults
-    every such passage of an item of up to 17 words is found, and of a longer item every
-    passage of twelve words or more of which at most a fifth were replaced. Twelve equal
-    words scattered more thinly over a longer item may go unseen. Null and empty texts
-    hold nothing. Other columns are not read.
+    begin). A passage is a stretch of the item of which the document has at least
+    ``min_share`` of the words, and ``min_words`` at least, at the same distances; an item
+    too short for that has to stand there to ``min_share``, and one of up to four words
+    whole. With these defaults every such passage is found. Null and empty texts hold
+    nothing; documents and items with a null id are left out. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    items = stored(benchmark.select(F.col(item_col).alias("item"), _codes(F.col(item_text_col)).alias("wanted")).distinct(), "items")
+    items = stored(benchmark.select(F.col(item_col).alias("item"), _codes(F.col(item_text_col)).alias("wanted")).where("item is not null").distinct(), "items")
     sizes = items.agg(*(F.max(F.size("wanted").between(least, most)) for _, least, most in MASKS)).first()
     masks = [number for number, serves in enumerate(sizes) if serves] or [0]
     seeds = stored(_placed(items.withColumnRenamed("wanted", "codes"), "there", "item", masks, own_size=True), "seeds")
-    met = _placed(texts.select("id", _codes(F.col("text")).alias("codes")), "here", "id", masks, own_size=False).join(_small(seeds, F.lit(3)), "seed").select(
-        "id", "item", (F.col("here") - F.col("there")).alias("position")).distinct()
+    met = _placed(texts.select("id", _codes(F.col("text")).alias("codes")), "here", "id", masks, own_size=False).drop("whole").join(_small(seeds, F.lit(3)), "seed").select(
+        "id", "item", "whole", (F.col("here") - F.col("there")).alias("position"))
+    # An item that a mask covers whole is there at each hit, so its first place will do.
+    met = met.groupBy("id", "item", F.when(~F.col("whole"), F.col("position")).alias("of")).agg(F.min("position").alias("position")).drop("of")
     hits = stored(met.join(_small(items, F.size("wanted") + 1), "item").groupBy("id").agg(F.collect_list(F.struct("item", "position", "wanted")).alias("hits")), "hits")
 
     def laid(own: Column, hit: Column) -> Column:
         """The item laid over the document: how many of its words are equal."""
         at, wanted = hit["position"], hit["wanted"]
         equal = F.filter(F.sequence(F.lit(0), F.size(wanted) - 1), lambda k: (at + k >= 0) & (F.get(own, at + k) == F.get(wanted, k)))
-        return F.struct(hit["item"].alias("item"), F.size(equal).alias("matched"), F.size(wanted).alias("item_words"), at.alias("position"))
+        return _once(equal, lambda places: F.struct(hit["item"].alias("item"), F.size(places).alias("matched"), F.size(wanted).alias("item_words"), at.alias("position"),
+                                                    F.when(F.size(wanted) * min_share <= min_words - 1, F.size(places) >= F.size(wanted) * min_share)
+                                                    .otherwise(_dense(places, min_words, min_share)).alias("counts")))
 
     compared = texts.join(_small(hits, F.aggregate("hits", F.lit(1), lambda n, hit: n + F.size(hit["wanted"]) + 2)), "id").select("id", F.explode(_once(
         F.struct(_codes(F.col("text")).alias("own"), "hits"), lambda row: F.transform(row["hits"], lambda hit: laid(row["own"], hit)))).alias("hit"))
-    found = compared.select("id", "hit.*").where(F.col("matched") >= F.least(F.lit(min_words), F.ceil(F.col("item_words") * min_share)))
+    found = compared.select("id", "hit.*").where("counts")
     return found.groupBy("id", "item").agg(F.max(F.struct("matched", "item_words", "position")).alias("best")).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), F.col("best.matched").cast("long").alias("matched_words"),
         F.col("best.item_words").cast("long").alias("item_words"), F.col("best.position").cast("long").alias("position"))
