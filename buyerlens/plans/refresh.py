@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ..params import SegmentParams, params_from_settings
-from ..session import stored
 from ..sinks.batch_totals import BatchTotals
 from ..sinks.csv import CsvExport
 from ..sinks.order_totals import add_new_orders
@@ -53,5 +52,5 @@ def segment_refresh(tables: SourceTables, store: SegmentStore, csv: CsvExport |
     if totals is not None:
         add_new_orders(totals, tables.orders)
     kept = None if totals is None else totals.read()
-    rows = stored(customer_360(tables, resolved, kept), "segment-batch")  # what is published is also what is returned
-    return RefreshResult(rows, publish(rows, store, csv), resolved)
+    published = publish(customer_360(tables, resolved, kept), store, csv)
+    return RefreshResult(published.rows, published, resolved)

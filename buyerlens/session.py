@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,8 +58,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder path under the shared folder."""
-    import uuid
-
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -66,8 +65,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table that later steps read more than once to a run-unique shared folder, and read it back.
 
     Unlike a cached table it survives the loss of executors, holds no executor
-    memory, and never serves a later run over the same input paths.
+    memory, and never serves a later run over the same input paths. All such tables lie
+    below ``intermediate/``, by application, so that an expiry rule of the storage can cover them.
     """
-    path = scratch_path(df.sparkSession, name)
+    path = scratch_path(df.sparkSession, f"intermediate/{df.sparkSession.sparkContext.applicationId}/{name}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
