@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyerlens.llm.encode import PieceEncoder
+from buyerlens.session import stored
 
+MOST_COPIED = 10_000  # a text with at least this fraction of all rows counts as much copied, so there are no more of them
 CACHE_SCHEMA = "tokenizer string, content binary, n_tokens long"
 
 
@@ -51,15 +53,22 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, id_col: str = "doc
     spark = docs.sparkSession
     version = hashlib.sha256(Path(tokenizer).read_bytes()).hexdigest()
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.select(F.col(id_col), F.octet_length(text).cast("long").alias("n_bytes"), normalise(text).alias("content_text"))
+    keyed = docs.select(F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), normalise(text).alias("content_text"))
     keyed = keyed.withColumn("content", F.unhex(F.sha2("content_text", 256)))
 
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
-    stored = lambda: spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
+    cached = lambda: spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
     # Copies meet before the shuffle, so a text that fills a third of the table is one row of each task.
     distinct = keyed.groupBy("content").agg(F.first("content_text").alias("content_text"))
-    misses = distinct.join(stored(), "content", "left_anti")
+    misses = distinct.join(cached(), "content", "left_anti")
     misses.mapInArrow(_count(tokenizer, version), CACHE_SCHEMA).write.mode("append").parquet(cache)
 
-    counts = stored().groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
-    return keyed.drop("content_text").join(counts, "content", "left").drop("content")
+    rows = stored(keyed.drop("content_text"), "text-digests")
+    counts = cached().groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
+    # Rows of much copied texts find their counts without a shuffle. In the join that follows each of
+    # them has a key of its own, which no digest equals, so that they spread over all tasks.
+    often = rows.groupBy("content").count().where(F.col("count") * MOST_COPIED >= rows.count()).select("content")
+    known = counts.join(F.broadcast(often), "content").withColumnRenamed("n_tokens", "known")
+    alone = F.encode(F.monotonically_increasing_id().cast("string"), "utf-8")
+    rest = rows.join(F.broadcast(known), "content", "left").withColumn("content", F.when(F.col("known").isNull(), F.col("content")).otherwise(alone))
+    return rest.join(counts, "content", "left").select(F.col("id").alias(id_col), "n_bytes", F.coalesce("known", "n_tokens").alias("n_tokens"))
