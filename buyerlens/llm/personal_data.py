@@ -36,16 +36,46 @@ paid with [card 4111111111111111] on monday
 card [card 4000 1234 5678 9010] was refused
 numero [card 5500-0000-0000-0004] del cliente
 de los [card 9807123456784490] en la tienda
+with the [card 5391847201938475] in hand
+und der [card 3718294650192837] dazu
+est la [card 2718281828459045] ou non
+and [card 8362514097351846] are there
 call [phone +1 (202) 555-0143] after six
 tel [phone +49 30 1234567] im buro
 or ring [phone (202) 555-0178] at night
 phone: [phone 202-555-0111] is the desk
 appelez le [phone +33 1 23 45 67 89] demain
+ring me under [phone 0172 4455667] tonight
+meine nummer ist [phone 0151 23456789], ruf an
+telefon [phone 040 7654321] oder per post
+his phone, [phone 0157 9988776], is on
+anruf unter [phone 089 1234567] genuegt
+llama al [phone 934 567 890] desde hoy
+mi movil es [phone 612 345 678] y nada mas
+mon numero est [phone 06 12 34 56 78] ici
+tel. [phone 04 91 23 45 67] a marseille
+dial [phone 310-555-0142] for the office
+the number [phone 646-555-0119] is new
+my line is [phone 555-0123-44] at work
 token = [secret "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"] in the file
 api_key = [secret "ab12cd34ef56ab78cd90ef12ab34cd56ef78ab90"] was found
 password: [secret x9Tq27LmPz81RvKd44] for all
 secret = [secret "d41d8cd98f00b204e9800998ecf8427e00aa11bb"] here
 version 2.0 of the apache license was released in 2004
+password: [secret m3Yt58QwKx92LbVc] is on the wall
+the password: [secret Hq7Rt4Zn1Wc8] works
+secret = [secret Tn46vvKd81sPq2Xw9Bz] for the job
+api_key = [secret Qm93xxLd27rTb5Hn] was lost
+transfer it to FR76 3000 6000 0112 3456 7890 189 today
+iban ES91 2100 0418 4502 0005 1332 of the school
+das konto AT61 1904 3002 3457 3201 ist leer
+order 2022-07-19-318842 has come
+rechnung 4410-2298-11 vom mai
+ticket 2021-000456-12 is closed
+isbn 0-306-40615-2 can be had
+sets of 15-21, 21-12 and 21-18 were played
+the reading 003391 552 was taken on day 12
+it costs 2 499 euros or 1 150 pounds
 released under the mit license, version 3.
 licensed under cc by-nc 4.0. all rights reserved
 in 1998 about 250 people came, 12 of them twice
@@ -160,6 +190,7 @@ def shape_model() -> chain.Model:
 _EDGE = " \t\r\n.,;:!?()[]{}<>|&*$#%\"'="
 _PLAUSIBLE = {  # digits that a span of the model must have; a secret also needs letters
     "ip": (4, 12), "card": (14, 19), "phone": (9, 15), "secret": (4, 400)}
+_CARD_GROUPS = re.compile(r"[0-9]{14,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5}")  # as printed on cards
 
 
 def _model_spans(text: str, found: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -174,7 +205,7 @@ def _model_spans(text: str, found: np.ndarray, starts: np.ndarray, ends: np.ndar
         part = part[left:].rstrip(_EDGE)
         digits = sum(c.isdigit() for c in part)
         low, high = _PLAUSIBLE.get(KINDS[kind], (0, 400))
-        if low <= digits <= high and (kind != 0 or "@" in part) and (kind != 4 or len(part) >= 16 and any(map(str.isalpha, part))):
+        if low <= digits <= high and (kind != 0 or "@" in part) and (kind != 2 or _CARD_GROUPS.fullmatch(part)) and (kind != 4 or len(part) >= 16 and any(map(str.isalpha, part))):
             yield begin + left, kind, begin + left + len(part)
 
 
