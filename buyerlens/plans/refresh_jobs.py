@@ -13,8 +13,9 @@ from ..params import sample_params
 from ..session import scratch_path
 from ..sinks.csv import CsvExport
 from ..sinks.store import SegmentStore
-from ..sources.tables import load_tables
+from ..sources.tables import load_raw_frames, load_tables
 from .customer_360 import OUTPUT_SCHEMA, customer_360
+from .feed_quality import feed_quality as check_feeds
 from .refresh import segment_refresh as run_refresh
 
 
@@ -32,3 +33,8 @@ def segments_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     export = CsvExport(spark, scratch_path(spark, "segment-csv"))
     export.write(rows)
     return export.read(OUTPUT_SCHEMA)
+
+
+def feed_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Findings per feed and load day; faulty rows go to a fresh quarantine folder."""
+    return check_feeds(load_raw_frames(spark, sf_dir), scratch_path(spark, "quarantine"))
