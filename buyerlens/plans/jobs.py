@@ -23,7 +23,7 @@ from ..operators.rollup import ROLLUP_COLUMNS, RFM_COLUMNS, analysis_time_frame,
 from ..params import SegmentParams, params_from_settings, sample_params
 from ..sources.orders import cap_orders, clean_orders, current_orders, extract_orders, typed_orders_output
 from ..sources.tables import SourceTables, load_raw_frames, require_valid, load_tables, validation_report
-from . import insights, reports
+from . import campaigns, insights, reports, repurchase
 from .customer_360 import buyer_facts, customer_360 as build_customer_360, engagement_side, order_side
 
 CUSTOM_WEIGHTS = {"like": 3, "ugc": 2.5, "share": 0}
@@ -31,6 +31,8 @@ OVERRIDE_HIGH, OVERRIDE_LOW = 2500.0, 0.0
 BACKFILL_DATES = [dt.date(2026, 7, 31), dt.date(2026, 8, 31), dt.date(2026, 9, 30),
                   dt.date(2026, 10, 31), dt.date(2026, 11, 30), dt.date(2026, 12, 31)]
 
+FORECAST_CUT = dt.date(2026, 11, 1)
+
 
 def _tables(spark: SparkSession, sf_dir: str) -> SourceTables:
     return load_tables(spark, sf_dir)
@@ -275,6 +277,16 @@ def segment_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return insights.segment_history(_tables(spark, sf_dir), sample_params())
 
 
+def campaign_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Who read and clicked each message campaign, by lifecycle segment, and what they then ordered."""
+    return campaigns.campaign_results(_tables(spark, sf_dir), sample_params())
+
+
+def repurchase_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability that each buyer orders in the two purchase cycles from 2026-11-01 on."""
+    return repurchase.repurchase_forecast(_tables(spark, sf_dir), FORECAST_CUT, days=2 * sample_params().expected_cycle_days)
+
+
 # ---- whole customer view ------------------------------------------------------
 
 def customer_engagement_merge(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -55,9 +55,10 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
     "wallet_transaction": {"profile_id": ID, "created_at": TIME, "state": LABEL},
 }
 
-# Columns kept for jobs on order versions, when present.
+# Columns kept for jobs on order versions and message campaigns, when present.
 OPTIONAL_COLUMNS: dict[str, tuple[str, ...]] = {
     "shop_order": ("order_number", "currency", "financial_status", "updated_at", "ingested_at"),
+    "profile_activity": ("id", "metadata"),
 }
 
 _INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)

@@ -6,6 +6,7 @@ from buyerlens.operators import rfm_sql as RFM
 from buyerlens.plans import insights_sql as INS
 from buyerlens.plans import jobs, refresh_jobs
 from buyerlens.plans import reports_sql as REP
+from buyerlens.plans.campaigns_sql import CAMPAIGN_RESULTS_SQL
 from buyerlens.plans.feed_quality_sql import FEED_QUALITY_SQL
 from buyerlens.sources import orders_sql as ORD
 
@@ -32,6 +33,7 @@ CASES = {
     "customer_tier_bounds": (jobs.customer_tier_bounds, RFM.CUSTOMER_TIER_BOUNDS_SQL),
     "segment_mix_summary": (jobs.segment_mix_summary, RFM.SEGMENT_MIX_SUMMARY_SQL),
     "cohort_value": (jobs.cohort_value, INS.COHORT_VALUE_SQL),
+    "campaign_results": (jobs.campaign_results, CAMPAIGN_RESULTS_SQL),
     "feed_quality": (refresh_jobs.feed_quality, FEED_QUALITY_SQL),
     "tenant_params": (jobs.tenant_params, REP.TENANT_PARAMS_SQL),
     "source_validation": (jobs.source_validation, REP.SOURCE_VALIDATION_SQL),
