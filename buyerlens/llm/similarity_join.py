@@ -7,11 +7,11 @@ least T = threshold * n of them. The join uses this twice:
 1. Across the corpus, on the elements with the smallest codes of each set (all of
    a small set). A set of which too few occur in any other set has no partner and
    is done. What is left falls into blocks of sets connected by their rarest
-   common elements.
+   common elements. Where these are large, they are split up further by all elements.
 2. Inside a block, by DivideSkip: each set looks up the inverted lists of its
    elements, merges the short lists and counts, and probes the long lists by
-   binary search for the few candidates that can still reach T. Overlaps are then
-   compared exactly.
+   binary search for the few candidates that can still reach T. This gives the exact
+   overlap of each.
 
 Equal sets are collapsed before all this, so a text copied a million times costs
 one search. A large block is dealt out as pairs of chunks. Sets that match the
@@ -37,6 +37,8 @@ from buyerlens.session import stored
 
 SAMPLE = 64  # elements of a set compared across the corpus; a smaller set is compared whole
 CHUNK_SETS = 1500  # sets of a block handled by one task on each side
+LARGE_BLOCK = 4 * CHUNK_SETS  # sets from which on a block is split up by all elements
+PROBE = 16
 _FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -74,36 +76,22 @@ def least_shared(size: int, percent: int) -> int:
     return least
 
 
-class Forest:
-    """Union-find over 0..n-1."""
-
-    def __init__(self, n: int):
-        self.root = np.arange(n)
-
-    def find(self, x: int) -> int:
-        root = self.root
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
-    def join(self, x: int, y: int) -> bool:
-        x, y = self.find(x), self.find(y)
-        self.root[max(x, y)] = min(x, y)
-        return x != y
-
-
 def divide_skip(sets: list[np.ndarray], percent: int, queries: Iterable[int] | None = None) -> list[tuple[int, int]]:
     """Links that connect what the similar pairs among ``sets`` connect, as pairs of positions.
 
-    Only pairs with one side in ``queries`` count. A pair that earlier links connect already is not compared.
+    Only pairs with one side in ``queries`` count. Of the pairs that would tie the same two groups together, one is given.
     """
     sizes = np.array([len(x) for x in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     elements = np.concatenate(sets)
     order = np.argsort(elements, kind="stable")
     owner, elements = owner[order], elements[order]
-    forest, links = Forest(len(sets)), []
+    group, links = np.arange(len(sets)), []
+
+    def merged(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+        lists = [owner[b : b + n] for b, n in zip(begin.tolist(), length.tolist())]
+        return np.bincount(np.concatenate(lists), minlength=len(sets)) if lists else np.zeros(len(sets), np.int64)
+
     for q in range(len(sets)) if queries is None else queries:
         least = -(-percent * int(sizes[q]) // 100)
         begin = np.searchsorted(elements, sets[q], "left")
@@ -111,19 +99,20 @@ def divide_skip(sets: list[np.ndarray], percent: int, queries: Iterable[int] | N
         if np.count_nonzero(length > 1) < least:
             continue
         by_length = np.argsort(length, kind="stable")
-        n_long = min(least - 1, int(least / (0.0085 * math.log2(length.max() + 1) + 1)))
-        short, long = by_length[: len(length) - n_long], by_length[len(length) - n_long :]
-        found = np.bincount(np.concatenate([owner[b : b + n] for b, n in zip(begin[short], length[short])]), minlength=len(sets))
-        found[q] = 0
-        probes = sets[q][long]
-        for other in np.flatnonzero(found >= least - n_long).tolist():
-            if forest.find(other) == forest.find(q):
-                continue
-            at = np.searchsorted(sets[other], probes)
-            at[at == sizes[other]] = 0
-            shared = int(found[other]) + int(np.count_nonzero(sets[other][at] == probes))
-            if 100 * shared >= percent * (int(sizes[q]) + int(sizes[other]) - shared) and forest.join(q, other):
-                links.append((q, other))
+        begin, length = begin[by_length], length[by_length]
+        n_short = len(length) - min(least - 1, int(least / (0.0085 * math.log2(length[-1] + 1) + 1)))
+        shared = merged(begin[:n_short], length[:n_short])
+        others = np.flatnonzero((shared >= least - (len(length) - n_short)) & (group != group[q]))
+        # A probe costs about as much as reading PROBE entries, so lists not much longer than the candidates are read.
+        n_read = max(n_short, int(np.searchsorted(length, PROBE * len(others))))
+        shared = shared[others] + merged(begin[n_short:n_read], length[n_short:n_read])[others]
+        for b, n in zip(begin[n_read:].tolist(), length[n_read:].tolist()):
+            at = np.minimum(np.searchsorted(owner[b : b + n], others), n - 1)
+            shared += owner[b + at] == others
+        similar = others[100 * shared >= percent * (sizes[q] + sizes[others] - shared)]
+        for other in similar[np.unique(group[similar], return_index=True)[1]].tolist():
+            links.append((q, other))
+            group[group == group[other]] = group[q]
     return links
 
 
@@ -165,6 +154,41 @@ def _solve(percent: int):
     return run
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.frombuffer(x, np.int64) for x in batch.column("grams").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("block"), pa.array(sets, pa.list_(pa.int64()))], ["id", "block", "elements"])
+
+
+def _blocks(elements: DataFrame) -> DataFrame:
+    """(node, component) of the sets that may have a partner, by ``elements`` (id, least, element).
+
+    A set shares at least ``least`` of its elements with any partner.
+    """
+    repeated = elements.groupBy("element").agg(F.count("*").alias("lists")).where("lists > 1")
+    # Of h elements found elsewhere, a partner misses at most h - least. So it has one of the h - least + 1
+    # with the shortest lists, and the long lists of common passages tie no unrelated texts together.
+    own = Window.partitionBy("id")
+    postings = stored(elements.join(repeated, "element").select(
+        "id", "element", (F.count("*").over(own) - F.col("least")).alias("spare"),
+        F.row_number().over(own.orderBy("lists", "element")).alias("rank")).where("rank <= spare + 1").select("id", "element"), "postings")
+    lowest = postings.groupBy("element").agg(F.min("id").alias("b"))
+    return components(postings.join(lowest, "element").select(F.col("id").alias("a"), "b"))
+
+
+def _split_large(sets: DataFrame, percent: int) -> DataFrame:
+    """Split the largest blocks by all elements of their sets, where the bound on shared ones is exact."""
+    large = stored(sets.groupBy("block").count().where(F.col("count") > LARGE_BLOCK).select("block"), "large-blocks")
+    if large.isEmpty():
+        return sets
+    crowded = sets.join(large, "block", "left_semi")
+    within = crowded.select("id", "block", "grams").mapInArrow(_elements, "id long, block long, elements array<long>").select(
+        "id", "block", F.ceil(F.size("elements") * percent / 100).alias("least"), F.explode("elements").alias("element"))
+    finer = _blocks(within.select("id", "least", F.xxhash64("block", "element").alias("element")))
+    split = crowded.drop("block").join(finer, crowded["id"] == finer["node"]).select("id", F.col("component").alias("block"), "copies", "grams")
+    return sets.join(large, "block", "left_anti").unionByName(stored(split, "split-sets"))
+
+
 def _matches(percent: int):
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -225,19 +249,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     bound = F.when(100 * F.col("size") >= percent * (SAMPLE + 1), least_shared(SAMPLE + 1, percent)).otherwise(F.ceil(F.col("size") * percent / 100))
     elements = classes.select("id", bound.alias("least"), F.explode("sample").alias("element"))
-    repeated = elements.groupBy("element").agg(F.count("*").alias("lists")).where("lists > 1")
-    # Of h elements found elsewhere, a partner misses at most h - least. So it has one of the h - least + 1
-    # with the shortest lists, and the long lists of common passages tie no unrelated texts together.
-    own = Window.partitionBy("id")
-    postings = stored(elements.join(repeated, "element").select(
-        "id", "element", (F.count("*").over(own) - F.col("least")).alias("spare"),
-        F.row_number().over(own.orderBy("lists", "element")).alias("rank")).where("rank <= spare + 1").select("id", "element"), "postings")
-    lowest = postings.groupBy("element").agg(F.min("id").alias("b"))
-    blocks = components(postings.join(lowest, "element").select(F.col("id").alias("a"), "b"))
+    blocks = _blocks(elements)
 
     members = blocks.join(classes.select("id", "copies"), blocks["node"] == classes["id"]).select("id", F.col("component").alias("block"), "copies")
     sets = stored(source.join(members, "id").mapInArrow(_block_sets(n), "id long, block long, copies long, grams binary"), "sets")
-    groups = components(_links(sets, percent))
+    groups = components(_links(_split_large(sets, percent), percent))
 
     named = classes.join(groups, classes["id"] == groups["node"], "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return summary.join(named, "digest", "left").select(
