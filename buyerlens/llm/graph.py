@@ -16,13 +16,14 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _hang(sides: DataFrame, keep, links: int) -> DataFrame:
     """Hang the kept neighbours of each node a, and a itself, on the smallest of them all."""
-    lowest = sides.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")).select("a", F.least("a", "low").alias("low"), "n")
+    # Stored, since it is read four times; planned anew for each, one round's plan would fill the driver's memory.
+    lowest = stored(sides.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")).select("a", F.least("a", "low").alias("low"), "n"), "lowest")
     # At most 2 * HUBS nodes can have so many neighbours. Theirs stay where they are, instead of meeting in one task.
     hub = F.col("n") * HUBS > links
     near = sides.where(keep).join(F.broadcast(lowest.where(hub).drop("n")), "a", "left")
     others = near.where("low IS NULL").drop("low").join(lowest.where(~hub).drop("n"), "a")
     moved = near.where("low IS NOT NULL").unionByName(others).select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return moved.union(lowest.select("a", F.col("low").alias("b"))).where("a <> b").distinct()
+    return stored(moved.union(lowest.select("a", F.col("low").alias("b"))).where("a <> b").distinct(), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         large = _hang(_both_ways(links), F.col("b") > F.col("a"), size)
         down = large.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        links = stored(_hang(down, F.lit(True), size), "links")
+        links = _hang(down, F.lit(True), size)
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(

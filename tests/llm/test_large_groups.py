@@ -5,9 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from buyerlens.llm import similarity_join
+from buyerlens.llm import graph, similarity_join
 from buyerlens.llm.graph import components
 from buyerlens.llm.similarity_join import divide_skip, similar_documents
+from buyerlens.session import stored
 
 
 def groups_of(pairs, nodes):
@@ -64,3 +65,16 @@ def test_components_with_hubs(spark):
     nodes = {n for a, b in links if a != b for n in (a, b)}
     found = components(spark.createDataFrame(links, "a long, b long"))
     assert {r["node"]: r["component"] for r in found.collect()} == groups_of([x for x in links if x[0] != x[1]], nodes)
+
+
+def test_a_round_of_components_has_a_small_plan(spark, monkeypatch):
+    """Each table that a round stores reads only a few others, however often it needs them."""
+    scans = []
+
+    def counted(df, name):
+        scans.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return stored(df, name)
+
+    monkeypatch.setattr(graph, "stored", counted)
+    components(spark.createDataFrame([(n, n + 1) for n in range(20)], "a long, b long")).collect()
+    assert max(scans) <= 12
