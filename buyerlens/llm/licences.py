@@ -1,7 +1,8 @@
 """Licences named or quoted in texts, by a positional index of rare words.
 
 The index holds every word of the licences' texts with its place. A document looks up the
-rarest of these words that it holds, and those that stand as far from each other as in the
+rarest of these words that it holds, by the number of texts in the whole corpus that hold
+them, and those that stand as far from each other as in the
 licence vote for it. A licence needs most of the votes of a whole paragraph and, in addition,
 its key phrases word for word: the phrases alone are not enough, nor is a text without them. As
 both are needed, texts without any key phrase are not looked up. All steps are DataFrame
@@ -57,9 +58,10 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     any_phrase = reduce(Column.__or__, map(holds, PHRASES))
     any_key = reduce(Column.__or__, [holds(key) for key in sorted({keys[0] for _, keys, _ in TEMPLATES})])
     words = F.split(F.trim("clean"), " ")
+    known = F.lit(sorted({word for _, _, line in TEMPLATES for word in line.split(" ")}))
     none = F.array().cast("array<int>")
     marks = read.select(
-        "id", F.when(F.length("clean") > 2, F.length("clean") - F.length(F.translate("clean", " ", "")) - 1).otherwise(0).cast("long").alias("n_words"),
+        "id", F.array_intersect(words, known).alias("known"), F.when(F.length("clean") > 2, F.length("clean") - F.length(F.translate("clean", " ", "")) - 1).otherwise(0).cast("long").alias("n_words"),
         # The array of words is bound to a name first; otherwise it would be cut anew for each of its places.
         F.when(any_phrase, F.get(F.transform(F.array(words), lambda own: F.array(*(_places(own, phrase) for phrase in PHRASES))), F.lit(0))).otherwise(F.array(*[none] * len(PHRASES))).alias("places"),
         F.when(any_key, words).alias("words"),
@@ -71,7 +73,8 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sizes = index.groupBy("template").agg(F.least(F.lit(RARE_WORDS), F.count_distinct("word")).alias("wanted"))
     held = marks.where("id is not null and keys is not null").select("id", "keys", F.posexplode("words").alias("here", "word"))
     held = stored(held.join(F.broadcast(index), "word").where(F.array_contains("keys", F.col("template"))).drop("keys"), "licence-words")
-    spread = held.groupBy("word").agg(F.approx_count_distinct("id", 0.02).alias("texts"))  # the fewer texts, the higher the IDF
+    # The fewer texts of the whole corpus hold a word, the higher its IDF.
+    spread = marks.select(F.explode("known").alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
     of_text = held.select("id", "template", "word").distinct().join(F.broadcast(spread), "word")
     rarest = of_text.withColumn("rank", F.row_number().over(Window.partitionBy("id", "template").orderBy("texts", F.desc(F.length("word")), "word"))).where(
         F.col("rank") <= RARE_WORDS).select("id", "template", "word")
@@ -87,7 +90,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     starts = F.flatten("places")
     base = F.array_compact(F.array(*(F.when(F.size(F.get("places", F.lit(n))) > 0, F.lit(label)) for n, label in enumerate(PHRASES.values()))))
-    joined = marks.drop("words", "keys").join(named, "id", "left")
+    joined = marks.drop("known", "words", "keys").join(named, "id", "left")
     return joined.select(
         F.col("id").alias(id_col), "n_words", F.size(starts).cast("long").alias("n_base"),
         F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),

@@ -6,7 +6,7 @@ import pytest
 
 from buyerlens.llm import jobs
 from buyerlens.llm.licence_texts import PARAGRAPHS, STATEMENTS
-from buyerlens.llm.licences import PHRASES, find_licences
+from buyerlens.llm.licences import PHRASES, RARE_WORDS, TEMPLATES, find_licences
 
 
 def labels(spark, texts):
@@ -37,6 +37,22 @@ def test_short_statements(spark):
     assert labels(spark, ["SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-3.0-or-later", "the identifier MIT"]) == [["gpl-2.0"], ["gpl-3.0"], [""]]
 
 
+def test_every_text_counts_for_how_rare_a_word_is(spark):
+    """Made-up texts without any licence decide which words of a half-kept one are looked up."""
+    _, keys, line = max(TEMPLATES, key=lambda t: len(set(t[2].split())))
+    words = line.split()
+    single = [w for w in words if words.count(w) == 1 and w not in " ".join(keys).split()]
+    kept, moved = single[:RARE_WORDS], single[-RARE_WORDS:]
+    assert not set(kept) & set(moved)
+    text = " ".join("thing" if w in moved else w for w in words) + "".join(" thing" * 20 + f" {w}" for w in reversed(moved))
+    scores = []
+    for rare in (kept, moved):
+        others = [" thing ".join(sorted(set(words) - set(rare)))] * 20
+        rows = spark.createDataFrame(list(enumerate([text, *others])), "doc_id long, text string")
+        scores.append({r.doc_id: r.score for r in find_licences(rows).collect()}[0])
+    assert scores[0] == 1.0 and scores[1] < 0.6
+
+
 @pytest.mark.parametrize("table", ["odd", "sf0.001"])
 def test_phrases_equal_plain_python(spark, data_dir, table):
     def plain(text):
