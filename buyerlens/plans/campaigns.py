@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ..operators.events import eligible_profiles
 from ..params import SegmentParams
+from ..session import stored
 from ..sources.orders import current_orders
 from ..sources.tables import SourceTables
 from .customer_360 import order_side
@@ -14,6 +15,7 @@ READ, CLICKED = "MESSAGE_READ", "MESSAGE_CLICKED"
 NO_ORDERS = "No Orders"
 HOUR = 3_600_000_000  # microseconds
 DAY = 24 * HOUR
+TASK_ROWS = 250_000  # clicks and orders that one task sorts
 
 
 def campaign_messages(tables: SourceTables) -> DataFrame:
@@ -34,12 +36,14 @@ def credited_orders(clicks: DataFrame, orders: DataFrame, days: int) -> DataFram
 
     Of clicks at the same instant the greatest id is the last. Each hour of a buyer is
     searched on its own, and hands its last click on to the buyer's later hours. So even a
-    buyer with a third of all rows makes no long task.
+    buyer with a third of all rows makes no long task. The more rows, the more tasks, so
+    that the memory of one does not grow.
     """
     click = F.struct("at", "id", "campaign").alias("click")
-    rows = (clicks.select("profile_id", "at", click).unionByName(
+    rows = stored(clicks.select("profile_id", "at", click).unionByName(
         orders.select("profile_id", "at", "price", F.lit(True).alias("ordered")), allowMissingColumns=True)
-        .withColumn("hour", F.floor(F.col("at") / HOUR)))
+        .withColumn("hour", F.floor(F.col("at") / HOUR)), "clicks-and-orders")
+    rows = rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // TASK_ROWS + 1), "profile_id", "hour")
     before = Window.partitionBy("profile_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = rows.groupBy("profile_id", "hour").agg(F.max("click").alias("click")).select(
         "profile_id", "hour", F.max("click").over(before).alias("earlier"))
@@ -58,7 +62,7 @@ def campaign_results(tables: SourceTables, params: SegmentParams) -> DataFrame:
     Orders count in their latest version.
     """
     messages = campaign_messages(tables)
-    orders = current_orders(tables.orders).where("profile_id IS NOT NULL AND processed_at IS NOT NULL").select(
+    orders = current_orders(tables.orders, ("profile_id", "processed_at", "current_total_price")).where("profile_id IS NOT NULL AND processed_at IS NOT NULL").select(
         "profile_id", F.unix_micros("processed_at").alias("at"), F.col("current_total_price").alias("price"))
     credited = credited_orders(messages.where("clicked"), orders, params.expected_cycle_days)
     totals = [F.max("clicked").alias("clicked"), F.count("ordered").alias("orders"), F.sum("price").alias("revenue")]

@@ -8,6 +8,7 @@ from ..functions.parsing import DEFAULT_PRICE_TYPE, parse_order_time, parse_pric
 from .tables import SourceValidationError
 
 ORDER_COLUMNS = ("id", "profile_id", "processed_at", "current_total_price")
+VERSION_COLUMNS = (*ORDER_COLUMNS, "currency", "financial_status", "updated_at")
 
 
 def extract_orders(orders: DataFrame) -> DataFrame:
@@ -40,14 +41,14 @@ def clean_orders(orders: DataFrame, price_type: str = DEFAULT_PRICE_TYPE, keep:
     )
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
-    """One row per order number: its latest version, whole, with time and price parsed.
+def current_orders(orders: DataFrame, columns: tuple[str, ...] = VERSION_COLUMNS) -> DataFrame:
+    """One row per order number: its latest version, with time and price parsed.
 
     Edits, refunds and repeated exports of an order are thus counted once. Each
-    partition keeps one version per order before the shuffle.
+    partition keeps one version per order before the shuffle. For that it sorts them, so
+    name only the ``columns`` that are needed; time and price are among them always.
     """
-    version = ["id", "profile_id", "processed_at", "current_total_price", "currency", "financial_status", "updated_at"]
-    latest = (orders.groupBy("order_number").agg(F.max_by(F.struct(*version), "updated_at").alias("version"))
+    latest = (orders.groupBy("order_number").agg(F.max_by(F.struct(*columns), "updated_at").alias("version"))
               .select("order_number", "version.*"))
     types = orders.schema
     return latest.withColumns({

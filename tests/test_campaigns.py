@@ -2,6 +2,7 @@
 
 import random
 
+from buyerlens.plans import campaigns
 from buyerlens.plans.campaigns import DAY, HOUR, credited_orders
 
 CLICKS = "profile_id bigint, at bigint, id bigint, campaign string"
@@ -26,3 +27,12 @@ def test_credit_equals_brute_force(spark):
             expected[n] = max(before)[2]
     found = credited_orders(spark.createDataFrame(clicks, CLICKS), spark.createDataFrame(orders, ORDERS), 3)
     assert {r["price"]: r["campaign"] for r in found.collect()} == expected
+
+
+def test_more_rows_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(campaigns, "TASK_ROWS", 10)
+    clicks = [(n, 0, n, f"c{n}") for n in range(200)]
+    orders = [(n, 2 * HOUR, n) for n in range(200)]
+    found = credited_orders(spark.createDataFrame(clicks, CLICKS), spark.createDataFrame(orders, ORDERS), 3)
+    assert found.rdd.getNumPartitions() >= 40
+    assert {r["price"]: r["campaign"] for r in found.collect()} == {n: f"c{n}" for n in range(200)}
