@@ -33,6 +33,12 @@ class Model(NamedTuple):
     offset: float
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """Distinct numbers in ascending order; for millions of them sorting takes far less time than the hash table of ``np.unique``."""
+    numbers = np.sort(numbers)
+    return np.concatenate([numbers[:1], numbers[1:][numbers[1:] != numbers[:-1]]])
+
+
 def _present(doc: np.ndarray, codes: np.ndarray, sizes: np.ndarray, salt: int, shares: bool) -> np.ndarray:
     """Distinct (text, bucket) pairs of an n-gram stream, as one number each.
 
@@ -41,7 +47,7 @@ def _present(doc: np.ndarray, codes: np.ndarray, sizes: np.ndarray, salt: int, s
     bucket = mix(codes + np.uint64(salt)) >> np.uint64(64 - BITS)
     pairs = (doc.astype(np.uint64) << np.uint64(BITS)) | bucket
     if not shares:
-        return np.unique(pairs)
+        return _distinct(pairs)
     pairs, count = np.unique(pairs, return_counts=True)
     doc = pairs >> np.uint64(BITS)
     level = np.minimum(6, np.log2(sizes[doc.astype(np.int64)] / count)).astype(np.uint64)
@@ -61,7 +67,7 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     shape = kinds.astype(np.uint64) | (again.astype(np.uint64) << np.uint64(16)) | (data[words.ends - 1].astype(np.uint64) << np.uint64(20))
     shape[(data[words.ends - 1] > 64)] &= np.uint64((1 << 20) - 1)  # a last letter says nothing of the shape
     next_ = np.flatnonzero(doc[1:] == doc[:-1])
-    pairs = np.unique(np.concatenate([
+    pairs = _distinct(np.concatenate([
         _present(doc, words.codes, sizes, 1, False),
         _present(doc[next_], words.codes[next_] * np.uint64(3) + words.codes[next_ + 1], sizes, 2, False),
         _present(doc, shape, sizes, 3, True),
